@@ -197,3 +197,118 @@ def current_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stale_open_requests(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
     return _history.stale_open_requests(_status_history(spark, source_dir), days)
+
+
+# -- raw-table audits ---------------------------------------------------------------------
+
+import datetime as _dt  # noqa: E402
+
+from citydesk.plans import analytics as _analytics  # noqa: E402
+from citydesk.plans import audit as _audit  # noqa: E402
+
+#: Defaults of the parameterised reports.
+DEFAULT_AS_OF = _dt.datetime(2026, 9, 1, 0, 0, tzinfo=_dt.timezone.utc)
+DEFAULT_MAX_AGE_HOURS = 26.0
+#: Service-area box of the feed's city.
+DEFAULT_AREA = {"min_lat": 38.4, "max_lat": 38.7, "min_lon": -77.9, "max_lon": -77.5}
+
+
+def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
+    configure(spark)
+    return read_raw(spark, source_dir)
+
+
+def raw_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _audit.raw_load_audit(_raw(spark, source_dir))
+
+
+def raw_repeat_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _audit.raw_repeat_groups(_raw(spark, source_dir))
+
+
+def request_version_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _audit.request_version_counts(_raw(spark, source_dir))
+
+
+def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _audit.column_null_profile(_raw(spark, source_dir))
+
+
+def raw_freshness_check(
+    spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, max_age_hours: float = DEFAULT_MAX_AGE_HOURS
+) -> DataFrame:
+    return _audit.raw_freshness_check(_raw(spark, source_dir), as_of, max_age_hours)
+
+
+def load_latency_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return _audit.load_latency_hours(raw, staging.stg_requests(raw))
+
+
+def run_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    configure(spark)
+    return _audit.run_coverage_gaps(read_table(spark, source_dir, "refresh_runs"))
+
+
+# -- analytics over staging ---------------------------------------------------------------
+
+
+def sla_breach_by_agency(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _analytics.sla_breach_by_agency(_staging(spark, source_dir), as_of)
+
+
+def duplicate_complaint_suspects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _analytics.duplicate_complaint_suspects(_staging(spark, source_dir))
+
+
+def repeat_address_hotspots(spark: SparkSession, source_dir: str, min_requests: int = 20) -> DataFrame:
+    return _analytics.repeat_address_hotspots(_staging(spark, source_dir), min_requests)
+
+
+def complaint_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _analytics.complaint_bursts(_staging(spark, source_dir))
+
+
+def community_board_workload(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _analytics.community_board_workload(_staging(spark, source_dir))
+
+
+def agency_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _analytics.agency_name_conflicts(_staging(spark, source_dir))
+
+
+def surrogate_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _star(spark, source_dir)
+    return _analytics.surrogate_key_collisions(s.dim_agency, s.dim_complaint_type, s.dim_location)
+
+
+def closed_status_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _analytics.closed_status_mismatch(_staging(spark, source_dir))
+
+
+def zip_borough_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _analytics.zip_borough_conflicts(_staging(spark, source_dir))
+
+
+def coordinate_outliers(spark: SparkSession, source_dir: str, area: dict | None = None) -> DataFrame:
+    return _analytics.coordinate_outliers(_staging(spark, source_dir), **(area or DEFAULT_AREA))
+
+
+def standardize_case(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _analytics.standardize_case(_staging(spark, source_dir))
+
+
+def hotspot_grid_counts(spark: SparkSession, source_dir: str, cell: float = 0.005) -> DataFrame:
+    return _analytics.hotspot_grid_counts(_staging(spark, source_dir), cell)
+
+
+def approx_distinct_addresses_by_borough(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _analytics.approx_distinct_addresses_by_borough(_staging(spark, source_dir))
+
+
+def approx_resolution_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _analytics.approx_resolution_quantiles(_view(spark, source_dir))
+
+
+def approx_top_addresses(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    return _analytics.approx_top_addresses(_staging(spark, source_dir), k)

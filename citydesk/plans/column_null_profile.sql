@@ -1,0 +1,49 @@
+SELECT 'unique_key' AS column_name, count(*) AS rows, count(*) FILTER (WHERE unique_key IS NULL) AS null_rows, CAST(count(*) FILTER (WHERE unique_key IS NOT NULL AND regexp_matches(unique_key, '^\s*$')) AS BIGINT) AS blank_rows, count(*) FILTER (WHERE unique_key IS NULL) / count(*) AS null_fraction FROM request_loads
+  UNION ALL
+  SELECT 'created_date' AS column_name, count(*) AS rows, count(*) FILTER (WHERE created_date IS NULL) AS null_rows, CAST(count(*) FILTER (WHERE created_date IS NOT NULL AND regexp_matches(created_date, '^\s*$')) AS BIGINT) AS blank_rows, count(*) FILTER (WHERE created_date IS NULL) / count(*) AS null_fraction FROM request_loads
+  UNION ALL
+  SELECT 'closed_date' AS column_name, count(*) AS rows, count(*) FILTER (WHERE closed_date IS NULL) AS null_rows, CAST(count(*) FILTER (WHERE closed_date IS NOT NULL AND regexp_matches(closed_date, '^\s*$')) AS BIGINT) AS blank_rows, count(*) FILTER (WHERE closed_date IS NULL) / count(*) AS null_fraction FROM request_loads
+  UNION ALL
+  SELECT 'agency' AS column_name, count(*) AS rows, count(*) FILTER (WHERE agency IS NULL) AS null_rows, CAST(count(*) FILTER (WHERE agency IS NOT NULL AND regexp_matches(agency, '^\s*$')) AS BIGINT) AS blank_rows, count(*) FILTER (WHERE agency IS NULL) / count(*) AS null_fraction FROM request_loads
+  UNION ALL
+  SELECT 'agency_name' AS column_name, count(*) AS rows, count(*) FILTER (WHERE agency_name IS NULL) AS null_rows, CAST(count(*) FILTER (WHERE agency_name IS NOT NULL AND regexp_matches(agency_name, '^\s*$')) AS BIGINT) AS blank_rows, count(*) FILTER (WHERE agency_name IS NULL) / count(*) AS null_fraction FROM request_loads
+  UNION ALL
+  SELECT 'complaint_type' AS column_name, count(*) AS rows, count(*) FILTER (WHERE complaint_type IS NULL) AS null_rows, CAST(count(*) FILTER (WHERE complaint_type IS NOT NULL AND regexp_matches(complaint_type, '^\s*$')) AS BIGINT) AS blank_rows, count(*) FILTER (WHERE complaint_type IS NULL) / count(*) AS null_fraction FROM request_loads
+  UNION ALL
+  SELECT 'descriptor' AS column_name, count(*) AS rows, count(*) FILTER (WHERE descriptor IS NULL) AS null_rows, CAST(count(*) FILTER (WHERE descriptor IS NOT NULL AND regexp_matches(descriptor, '^\s*$')) AS BIGINT) AS blank_rows, count(*) FILTER (WHERE descriptor IS NULL) / count(*) AS null_fraction FROM request_loads
+  UNION ALL
+  SELECT 'address_type' AS column_name, count(*) AS rows, count(*) FILTER (WHERE address_type IS NULL) AS null_rows, CAST(count(*) FILTER (WHERE address_type IS NOT NULL AND regexp_matches(address_type, '^\s*$')) AS BIGINT) AS blank_rows, count(*) FILTER (WHERE address_type IS NULL) / count(*) AS null_fraction FROM request_loads
+  UNION ALL
+  SELECT 'intersection_street_1' AS column_name, count(*) AS rows, count(*) FILTER (WHERE intersection_street_1 IS NULL) AS null_rows, CAST(count(*) FILTER (WHERE intersection_street_1 IS NOT NULL AND regexp_matches(intersection_street_1, '^\s*$')) AS BIGINT) AS blank_rows, count(*) FILTER (WHERE intersection_street_1 IS NULL) / count(*) AS null_fraction FROM request_loads
+  UNION ALL
+  SELECT 'intersection_street_2' AS column_name, count(*) AS rows, count(*) FILTER (WHERE intersection_street_2 IS NULL) AS null_rows, CAST(count(*) FILTER (WHERE intersection_street_2 IS NOT NULL AND regexp_matches(intersection_street_2, '^\s*$')) AS BIGINT) AS blank_rows, count(*) FILTER (WHERE intersection_street_2 IS NULL) / count(*) AS null_fraction FROM request_loads
+  UNION ALL
+  SELECT 'location_type' AS column_name, count(*) AS rows, count(*) FILTER (WHERE location_type IS NULL) AS null_rows, CAST(count(*) FILTER (WHERE location_type IS NOT NULL AND regexp_matches(location_type, '^\s*$')) AS BIGINT) AS blank_rows, count(*) FILTER (WHERE location_type IS NULL) / count(*) AS null_fraction FROM request_loads
+  UNION ALL
+  SELECT 'incident_zip' AS column_name, count(*) AS rows, count(*) FILTER (WHERE incident_zip IS NULL) AS null_rows, CAST(count(*) FILTER (WHERE incident_zip IS NOT NULL AND regexp_matches(incident_zip, '^\s*$')) AS BIGINT) AS blank_rows, count(*) FILTER (WHERE incident_zip IS NULL) / count(*) AS null_fraction FROM request_loads
+  UNION ALL
+  SELECT 'incident_address' AS column_name, count(*) AS rows, count(*) FILTER (WHERE incident_address IS NULL) AS null_rows, CAST(count(*) FILTER (WHERE incident_address IS NOT NULL AND regexp_matches(incident_address, '^\s*$')) AS BIGINT) AS blank_rows, count(*) FILTER (WHERE incident_address IS NULL) / count(*) AS null_fraction FROM request_loads
+  UNION ALL
+  SELECT 'landmark' AS column_name, count(*) AS rows, count(*) FILTER (WHERE landmark IS NULL) AS null_rows, CAST(count(*) FILTER (WHERE landmark IS NOT NULL AND regexp_matches(landmark, '^\s*$')) AS BIGINT) AS blank_rows, count(*) FILTER (WHERE landmark IS NULL) / count(*) AS null_fraction FROM request_loads
+  UNION ALL
+  SELECT 'city' AS column_name, count(*) AS rows, count(*) FILTER (WHERE city IS NULL) AS null_rows, CAST(count(*) FILTER (WHERE city IS NOT NULL AND regexp_matches(city, '^\s*$')) AS BIGINT) AS blank_rows, count(*) FILTER (WHERE city IS NULL) / count(*) AS null_fraction FROM request_loads
+  UNION ALL
+  SELECT 'status' AS column_name, count(*) AS rows, count(*) FILTER (WHERE status IS NULL) AS null_rows, CAST(count(*) FILTER (WHERE status IS NOT NULL AND regexp_matches(status, '^\s*$')) AS BIGINT) AS blank_rows, count(*) FILTER (WHERE status IS NULL) / count(*) AS null_fraction FROM request_loads
+  UNION ALL
+  SELECT 'due_date' AS column_name, count(*) AS rows, count(*) FILTER (WHERE due_date IS NULL) AS null_rows, CAST(count(*) FILTER (WHERE due_date IS NOT NULL AND regexp_matches(due_date, '^\s*$')) AS BIGINT) AS blank_rows, count(*) FILTER (WHERE due_date IS NULL) / count(*) AS null_fraction FROM request_loads
+  UNION ALL
+  SELECT 'resolution_description' AS column_name, count(*) AS rows, count(*) FILTER (WHERE resolution_description IS NULL) AS null_rows, CAST(count(*) FILTER (WHERE resolution_description IS NOT NULL AND regexp_matches(resolution_description, '^\s*$')) AS BIGINT) AS blank_rows, count(*) FILTER (WHERE resolution_description IS NULL) / count(*) AS null_fraction FROM request_loads
+  UNION ALL
+  SELECT 'resolution_action_updated_date' AS column_name, count(*) AS rows, count(*) FILTER (WHERE resolution_action_updated_date IS NULL) AS null_rows, CAST(count(*) FILTER (WHERE resolution_action_updated_date IS NOT NULL AND regexp_matches(resolution_action_updated_date, '^\s*$')) AS BIGINT) AS blank_rows, count(*) FILTER (WHERE resolution_action_updated_date IS NULL) / count(*) AS null_fraction FROM request_loads
+  UNION ALL
+  SELECT 'community_board' AS column_name, count(*) AS rows, count(*) FILTER (WHERE community_board IS NULL) AS null_rows, CAST(count(*) FILTER (WHERE community_board IS NOT NULL AND regexp_matches(community_board, '^\s*$')) AS BIGINT) AS blank_rows, count(*) FILTER (WHERE community_board IS NULL) / count(*) AS null_fraction FROM request_loads
+  UNION ALL
+  SELECT 'council_district' AS column_name, count(*) AS rows, count(*) FILTER (WHERE council_district IS NULL) AS null_rows, CAST(count(*) FILTER (WHERE council_district IS NOT NULL AND regexp_matches(council_district, '^\s*$')) AS BIGINT) AS blank_rows, count(*) FILTER (WHERE council_district IS NULL) / count(*) AS null_fraction FROM request_loads
+  UNION ALL
+  SELECT 'borough' AS column_name, count(*) AS rows, count(*) FILTER (WHERE borough IS NULL) AS null_rows, CAST(count(*) FILTER (WHERE borough IS NOT NULL AND regexp_matches(borough, '^\s*$')) AS BIGINT) AS blank_rows, count(*) FILTER (WHERE borough IS NULL) / count(*) AS null_fraction FROM request_loads
+  UNION ALL
+  SELECT 'latitude' AS column_name, count(*) AS rows, count(*) FILTER (WHERE latitude IS NULL) AS null_rows, CAST(count(*) FILTER (WHERE latitude IS NOT NULL AND regexp_matches(latitude, '^\s*$')) AS BIGINT) AS blank_rows, count(*) FILTER (WHERE latitude IS NULL) / count(*) AS null_fraction FROM request_loads
+  UNION ALL
+  SELECT 'longitude' AS column_name, count(*) AS rows, count(*) FILTER (WHERE longitude IS NULL) AS null_rows, CAST(count(*) FILTER (WHERE longitude IS NOT NULL AND regexp_matches(longitude, '^\s*$')) AS BIGINT) AS blank_rows, count(*) FILTER (WHERE longitude IS NULL) / count(*) AS null_fraction FROM request_loads
+  UNION ALL
+  SELECT '_loaded_at' AS column_name, count(*) AS rows, count(*) FILTER (WHERE _loaded_at IS NULL) AS null_rows, CAST(0 AS BIGINT) AS blank_rows, count(*) FILTER (WHERE _loaded_at IS NULL) / count(*) AS null_fraction FROM request_loads
