@@ -312,3 +312,34 @@ def approx_resolution_quantiles(spark: SparkSession, source_dir: str) -> DataFra
 
 def approx_top_addresses(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     return _analytics.approx_top_addresses(_staging(spark, source_dir), k)
+
+
+# -- landing API pages --------------------------------------------------------------------
+
+from citydesk.sources import api_pages as _api  # noqa: E402
+from citydesk.sources.tables import read_api_pages  # noqa: E402
+
+
+def _pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    configure(spark)
+    return read_api_pages(spark, source_dir)
+
+
+def land_api_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _api.land_api_pages(_pages(spark, source_dir))
+
+
+def paged_api_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _api.paged_api_scan(_pages(spark, source_dir))
+
+
+def quarantine_bad_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _api.quarantine_bad_pages(_pages(spark, source_dir))
+
+
+def json_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _api.json_landing(_pages(spark, source_dir))
+
+
+def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _api.schema_drift_report(_pages(spark, source_dir))
