@@ -343,3 +343,48 @@ def json_landing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return _api.schema_drift_report(_pages(spark, source_dir))
+
+
+# -- loader jobs and the tested build -----------------------------------------------------
+
+from citydesk.plans import build as _build  # noqa: E402
+from citydesk.plans import checks as _checks  # noqa: E402
+from citydesk.plans import ingest as _ingest  # noqa: E402
+from citydesk.session import scratch_path  # noqa: E402
+from citydesk.sources.store import TableStore  # noqa: E402
+
+
+def _runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "refresh_runs")
+
+
+def daily_raw_load(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    """Land one pending run (the first one by default) into a fresh raw folder."""
+    pages = _pages(spark, source_dir)
+    rid = run_id if run_id is not None else _ingest.pending_run_ids(_runs(spark, source_dir))[0]
+    root = scratch_path(spark, "daily-raw-load")
+    return _ingest.daily_raw_load(spark, pages, rid, f"{root}/raw", f"{root}/quarantine")
+
+
+def backfill_raw_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = scratch_path(spark, "backfill")
+    return _ingest.backfill_raw_load(
+        spark, _raw(spark, source_dir), _pages(spark, source_dir), _runs(spark, source_dir),
+        f"{root}/raw", f"{root}/quarantine",
+    )
+
+
+def data_tests_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _star(spark, source_dir)
+    return _checks.data_tests_suite(s.tables())
+
+
+def check_non_negative_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _checks.check_non_negative_resolution(_star(spark, source_dir).fact)
+
+
+def star_schema_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build, test and publish the star into a fresh folder; one row per model."""
+    raw = _raw(spark, source_dir)
+    store = TableStore(spark, scratch_path(spark, "star"))
+    return _build.build_star_schema(spark, raw, store).as_dataframe(spark)
