@@ -388,3 +388,37 @@ def star_schema_build(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _raw(spark, source_dir)
     store = TableStore(spark, scratch_path(spark, "star"))
     return _build.build_star_schema(spark, raw, store).as_dataframe(spark)
+
+
+# -- streams ------------------------------------------------------------------------------
+
+from citydesk.sources.tables import table_path  # noqa: E402
+from citydesk.streaming.keyed import RawLoadState  # noqa: E402
+from citydesk.streaming.landing import PageLandingStream  # noqa: E402
+
+
+def stream_land_api_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the API pages into landed raw rows; returns the rows landed."""
+    configure(spark)
+    s = PageLandingStream(spark, scratch_path(spark, "stream-pages"))
+    s.run(table_path(source_dir, "api_pages"))
+    return s.landed()
+
+
+def _raw_state(spark: SparkSession, source_dir: str, track_versions: bool) -> RawLoadState:
+    configure(spark)
+    state = RawLoadState(spark, scratch_path(spark, "stream-raw"))
+    state.run(table_path(source_dir, "request_loads"), track_versions)
+    return state
+
+
+def stream_latest_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _raw_state(spark, source_dir, False).staging()
+
+
+def stream_kpi_daily_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _raw_state(spark, source_dir, False).daily_volume()
+
+
+def stream_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _raw_state(spark, source_dir, True).status_changes()
