@@ -422,3 +422,33 @@ def stream_kpi_daily_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return _raw_state(spark, source_dir, True).status_changes()
+
+
+# -- refresh jobs -------------------------------------------------------------------------
+
+from citydesk.plans import refresh as _refresh  # noqa: E402
+
+
+def upsert_latest_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    configure(spark)
+    return _refresh.upsert_latest_requests(
+        spark, _raw(spark, source_dir), _pages(spark, source_dir), _runs(spark, source_dir),
+        scratch_path(spark, "upsert"),
+    )
+
+
+def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    configure(spark)
+    return _refresh.daily_refresh(
+        spark, _raw(spark, source_dir), _pages(spark, source_dir), _runs(spark, source_dir),
+        scratch_path(spark, "daily-refresh"),
+    )
+
+
+def incremental_fact_refresh(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
+    configure(spark)
+    runs = _runs(spark, source_dir)
+    rid = run_id if run_id is not None else _ingest.pending_run_ids(runs)[0]
+    return _refresh.incremental_fact_refresh(
+        spark, _raw(spark, source_dir), _pages(spark, source_dir), rid, scratch_path(spark, "incremental-fact")
+    )

@@ -156,16 +156,29 @@ class BucketedTable:
 
     BUCKET = "__bucket"
 
-    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64, block: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.buckets = buckets
+        self.block = block
 
     def bucket_of(self, df: DataFrame) -> DataFrame:
+        """Tag rows with their bucket.
+
+        With ``block`` set, numeric keys fall in ranges of ``block`` consecutive
+        values, so keys issued close together (a day's new requests) share a few
+        buckets and a run rewrites little; other keys are hashed into ``buckets``
+        negative buckets.  Without it every key is hashed.
+        """
         from pyspark.sql import functions as F
 
-        return df.withColumn(self.BUCKET, F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int"))
+        hashed = (F.lit(-1) - F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets))).cast("long")
+        if self.block is None:
+            return df.withColumn(self.BUCKET, -hashed - 1)
+        numeric = F.col(self.key).try_cast("long")
+        ranged = F.when(numeric >= 0, F.floor(numeric / F.lit(self.block)).cast("long"))
+        return df.withColumn(self.BUCKET, F.coalesce(ranged, hashed))
 
     def manifest(self) -> dict[int, str]:
         import json
@@ -215,6 +228,35 @@ class BucketedTable:
         write_text(self.spark, f"{self.root}/{POINTER}", manifest_path)
 
 
+    def update(self, keys: DataFrame, fn, schema) -> None:
+        """Rewrite the buckets holding ``keys`` with ``fn(current rows of those buckets)``."""
+        import json
+
+        from pyspark.sql import functions as F
+
+        touched = sorted(r[0] for r in self.bucket_of(keys.select(self.key)).select(self.BUCKET).distinct().collect())
+        if not touched:
+            return
+        current = self.manifest()
+        old_paths = sorted({current[b] for b in touched if b in current})
+        if old_paths:
+            old = self.spark.read.schema(schema).parquet(*old_paths)
+        else:
+            old = self.spark.createDataFrame([], schema)
+        new = self.bucket_of(fn(old)).where(F.col(self.BUCKET).isin(touched))
+        version = f"{self.root}/v={uuid.uuid4().hex[:16]}"
+        new.repartition(self.BUCKET).write.mode("errorifexists").partitionBy(self.BUCKET).parquet(version)
+        written = set(list_dirs(self.spark, version, f"{self.BUCKET}="))
+        for b in touched:
+            if f"{self.BUCKET}={b}" in written:
+                current[b] = f"{version}/{self.BUCKET}={b}"
+            else:
+                current.pop(b, None)
+        manifest_path = f"{self.root}/_manifest-{uuid.uuid4().hex[:16]}.json"
+        write_text(self.spark, manifest_path, json.dumps({str(k): v for k, v in sorted(current.items())}))
+        write_text(self.spark, f"{self.root}/{POINTER}", manifest_path)
+
+
 class SlicedTable:
     """A table made of independently replaceable slices (for example one per
     (run, feed slice)).  ``replace`` writes the new content of some slices in one
@@ -258,3 +300,4 @@ class SlicedTable:
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
+
