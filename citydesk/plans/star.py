@@ -382,3 +382,7 @@ FROM stg
 WHERE unique_key NOT IN (SELECT unique_key FROM fct)
 """
 )
+
+COMPLAINT_CATEGORY_SQL = STAR_CTES_SQL + """
+SELECT d.complaint_type_key, d.complaint_type, d.descriptor, coalesce(c.category, 'Other') AS category
+FROM dim_complaint_type d LEFT JOIN complaint_categories c ON d.complaint_type = c.complaint_type"""
