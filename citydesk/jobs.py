@@ -452,3 +452,17 @@ def incremental_fact_refresh(spark: SparkSession, source_dir: str, run_id: int |
     return _refresh.incremental_fact_refresh(
         spark, _raw(spark, source_dir), _pages(spark, source_dir), rid, scratch_path(spark, "incremental-fact")
     )
+
+
+# -- predictive reports -------------------------------------------------------------------
+
+from citydesk.plans import models as _models  # noqa: E402
+
+
+def resolution_time_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _star(spark, source_dir)
+    return _models.resolution_time_model(s.fact, s.staging)
+
+
+def weekly_volume_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _models.weekly_volume_forecast(_view(spark, source_dir), read_table(spark, source_dir, "complaint_categories"))
