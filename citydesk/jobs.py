@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citydesk.plans import kpis, staging, star
 from citydesk.plans.categories import complaint_category as _complaint_category
-from citydesk.session import configure
+from citydesk.session import configure, work_root
 from citydesk.sources.tables import read_raw, read_table
 
 
@@ -20,12 +20,19 @@ def _staging(spark: SparkSession, source_dir: str) -> DataFrame:
     return staging.stg_requests(read_raw(spark, source_dir))
 
 
-def _star(spark: SparkSession, source_dir: str, null_safe: bool = False) -> star.Star:
-    return star.build_star(spark, _staging(spark, source_dir), null_safe=null_safe)
+def _star(spark: SparkSession, source_dir: str, null_safe: bool = False, materialize: bool = False) -> star.Star:
+    """The star over staging.  With ``materialize``, staging is computed once and
+    checkpointed into the shared checkpoint folder, for queries that read it
+    through several tables (dimensions, fact, checks)."""
+    stg = _staging(spark, source_dir)
+    if materialize:
+        work_root(spark)
+        stg = stg.checkpoint(eager=True)
+    return star.build_star(spark, stg, null_safe=null_safe)
 
 
 def _view(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _star(spark, source_dir).dashboard()
+    return _star(spark, source_dir, materialize=True).dashboard()
 
 
 # -- staging and the star ---------------------------------------------------------------
@@ -278,7 +285,7 @@ def agency_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def surrogate_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = _star(spark, source_dir)
+    s = _star(spark, source_dir, materialize=True)
     return _analytics.surrogate_key_collisions(s.dim_agency, s.dim_complaint_type, s.dim_location)
 
 
@@ -375,7 +382,7 @@ def backfill_raw_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def data_tests_suite(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = _star(spark, source_dir)
+    s = _star(spark, source_dir, materialize=True)
     return _checks.data_tests_suite(s.tables())
 
 
@@ -460,7 +467,7 @@ from citydesk.plans import models as _models  # noqa: E402
 
 
 def resolution_time_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = _star(spark, source_dir)
+    s = _star(spark, source_dir, materialize=True)
     return _models.resolution_time_model(s.fact, s.staging)
 
 

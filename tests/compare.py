@@ -7,13 +7,31 @@ import math
 import pandas as pd
 
 
+class Approx(float):
+    """A float that equals another within a relative 1e-9 (sums and means can
+    differ in their last bits with the order of addition)."""
+
+    def __eq__(self, other):
+        if not isinstance(other, float):
+            return False
+        return math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-9)
+
+    def __ne__(self, other):
+        return not self.__eq__(other)
+
+    __hash__ = float.__hash__
+
+    def __str__(self):
+        return f"{float(self):.10g}"
+
+
 def _norm_value(v):
     if v is None:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return Approx(v)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
