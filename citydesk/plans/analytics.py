@@ -73,7 +73,7 @@ def repeat_address_hotspots(stg: DataFrame, min_requests: int = 20) -> DataFrame
     return out.where(F.col("requests") >= min_requests)
 
 
-def complaint_bursts(stg: DataFrame, max_gap: str = "2 hours", min_requests: int = 3) -> DataFrame:
+def complaint_bursts(stg: DataFrame, max_gap: dt.timedelta = dt.timedelta(hours=2), min_requests: int = 3) -> DataFrame:
     """Runs of the same complaint at the same address with gaps of at most
     ``max_gap``, holding at least ``min_requests`` requests."""
     rows = stg.where(

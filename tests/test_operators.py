@@ -110,10 +110,34 @@ def test_sessions_keep_an_exact_two_hour_gap(spark):
     times = [base, base + dt.timedelta(hours=2), base + dt.timedelta(hours=4), base + dt.timedelta(hours=6, microseconds=1),
              base + dt.timedelta(hours=6, microseconds=1), base + dt.timedelta(hours=7)]
     df = spark.createDataFrame([("a", t) for t in times], "k string, ts timestamp")
-    got = sorted((r.session_start, r.rows) for r in sessionize(df, ["k"], "ts", "2 hours").collect())
+    got = sorted((r.session_start, r.rows) for r in sessionize(df, ["k"], "ts", dt.timedelta(hours=2), bucket=dt.timedelta(hours=3)).collect())
     assert got == [(base, 3), (base + dt.timedelta(hours=6, microseconds=1), 3)]
 
 
+def test_sessions_agree_across_bucket_sizes(spark):
+    import random
+
+    rnd = random.Random(7)
+    base = dt.datetime(2026, 3, 1)
+    rows = [(k, base + dt.timedelta(minutes=rnd.randrange(0, 20000))) for k in "abc" for _ in range(300)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp")
+    want = []
+    for k in "abc":
+        times = sorted(t for kk, t in rows if kk == k)
+        start = prev = times[0]
+        n = 0
+        for t in times:
+            if t - prev > dt.timedelta(hours=2):
+                want.append((k, start, prev, n))
+                start, n = t, 0
+            n += 1
+            prev = t
+        want.append((k, start, prev, n))
+    for b in (dt.timedelta(hours=1), dt.timedelta(days=1), dt.timedelta(days=30)):
+        got = sorted(tuple(r) for r in sessionize(df, ["k"], "ts", dt.timedelta(hours=2), bucket=b).collect())
+        assert got == sorted(want)
+
+
 def test_uncovered_gaps(spark):
     d = lambda h: dt.datetime(2026, 1, 1) + dt.timedelta(hours=h)
     df = spark.createDataFrame([(d(0), d(5)), (d(5), d(8)), (d(3), d(6)), (d(10), d(12)), (d(11), d(20))], "s timestamp, e timestamp")
