@@ -234,7 +234,7 @@ def approx_top_addresses(stg: DataFrame, k: int = 20) -> DataFrame:
     ).limit(k)
 
 
-# -- reference SQL (DuckDB) ------------------------------------------------------------------
+# -- independent SQL (DuckDB) ------------------------------------------------------------------
 
 from citydesk.plans.staging import STAGING_CTES_SQL  # noqa: E402
 from citydesk.plans.star import STAR_CTES_SQL  # noqa: E402

@@ -179,7 +179,7 @@ def volume_anomaly_days(view: DataFrame, window_days: int = 28, sigmas: float =
     return flagged.select("complaint_type", "day", "requests", "baseline_mean", "baseline_stddev")
 
 
-# -- reference SQL (DuckDB) ------------------------------------------------------------------
+# -- independent SQL (DuckDB) ------------------------------------------------------------------
 
 from citydesk.plans.star import STAR_CTES_SQL  # noqa: E402
 

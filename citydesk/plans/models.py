@@ -3,7 +3,7 @@
 Both are fitted with grouped aggregations, so training is a distributed
 group-by and scoring is a join against small per-group tables.
 
-* Resolution hours are judged by the absolute error of ``ln(1 + hours)``; the
+* Resolution hours are scored by the absolute error of ``ln(1 + hours)``; the
   constant minimising that error within a group is the group's median of
   ``ln(1 + hours)``.  The model is a back-off over group medians, from the most
   specific group with enough training requests to the overall median, with an

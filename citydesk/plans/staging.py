@@ -87,7 +87,7 @@ def ordered_page(staging: DataFrame, page_limit: int = 3000, page_offset: int =
     return numbered.where(F.col("position") > page_offset)
 
 
-# -- reference SQL (DuckDB), an independent statement of the same rules ------------------
+# -- independent SQL (DuckDB), an independent statement of the same rules ------------------
 
 #: Latest version per request, in the tie order above (a CTE body).
 LATEST_VERSIONS_SQL = """

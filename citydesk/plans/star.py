@@ -275,7 +275,7 @@ def build_star(spark: SparkSession, stg: DataFrame, null_safe: bool = False) ->
     return star
 
 
-# -- reference SQL (DuckDB) ------------------------------------------------------------------
+# -- independent SQL (DuckDB) ------------------------------------------------------------------
 
 from citydesk.plans.staging import STAGING_CTES_SQL  # noqa: E402
 

@@ -51,7 +51,7 @@ def small_dir():
 
 def duck_for(folder: str, timezone: str = "America/New_York") -> duckdb.DuckDBPyConnection:
     """DuckDB with the tables of ``folder`` as views.  A non-UTC session zone
-    checks that the reference SQL does not depend on it."""
+    checks that the independent SQL does not depend on it."""
     con = duckdb.connect()
     con.execute(f"SET TimeZone = '{timezone}'")
     for t in TABLES:

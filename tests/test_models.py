@@ -1,4 +1,4 @@
-"""Predictive reports judged on held-out data: later requests for resolution
+"""Predictive reports scored on held-out data: later requests for resolution
 hours, later weeks for volume."""
 
 from __future__ import annotations

@@ -12,7 +12,7 @@ import pytest
 from citydesk import jobs
 from citydesk.schema import API_PAGES_SCHEMA
 from citydesk.sources import api_pages as api
-from tests import pages_reference as ref
+from tests import pages_brute_force as ref
 from tests.compare import rows_of, spark_rows
 
 
