@@ -7,12 +7,26 @@ happens there.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from citydesk.plans import analytics as _analytics
+from citydesk.plans import audit as _audit
+from citydesk.plans import build as _build
+from citydesk.plans import checks as _suite
+from citydesk.plans import history as _history
+from citydesk.plans import ingest as _ingest
 from citydesk.plans import kpis, staging, star
+from citydesk.plans import refresh as _refresh
 from citydesk.plans.categories import complaint_category as _complaint_category
-from citydesk.session import configure, work_root
-from citydesk.sources.tables import read_raw, read_table
+from citydesk.session import configure, scratch_path, work_root
+from citydesk.sources import api_pages as _api
+from citydesk.sources.store import TableStore
+from citydesk.sources.tables import read_api_pages, read_raw, read_table, table_path
+from citydesk.streaming.keyed import RawLoadState
+from citydesk.streaming.landing import PageLandingStream
+from citydesk.plans import models as _models
 
 
 def _staging(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -158,8 +172,6 @@ def volume_anomaly_days(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- status history -----------------------------------------------------------------------
 
-from citydesk.plans import history as _history  # noqa: E402
-
 
 def _status_history(spark: SparkSession, source_dir: str) -> DataFrame:
     configure(spark)
@@ -208,10 +220,6 @@ def stale_open_requests(spark: SparkSession, source_dir: str, days: int = 30) ->
 
 # -- raw-table audits ---------------------------------------------------------------------
 
-import datetime as _dt  # noqa: E402
-
-from citydesk.plans import analytics as _analytics  # noqa: E402
-from citydesk.plans import audit as _audit  # noqa: E402
 
 #: Defaults of the parameterised reports.
 DEFAULT_AS_OF = _dt.datetime(2026, 9, 1, 0, 0, tzinfo=_dt.timezone.utc)
@@ -323,9 +331,6 @@ def approx_top_addresses(spark: SparkSession, source_dir: str, k: int = 20) -> D
 
 # -- landing API pages --------------------------------------------------------------------
 
-from citydesk.sources import api_pages as _api  # noqa: E402
-from citydesk.sources.tables import read_api_pages  # noqa: E402
-
 
 def _pages(spark: SparkSession, source_dir: str) -> DataFrame:
     configure(spark)
@@ -354,12 +359,6 @@ def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- loader jobs and the tested build -----------------------------------------------------
 
-from citydesk.plans import build as _build  # noqa: E402
-from citydesk.plans import checks as _checks  # noqa: E402
-from citydesk.plans import ingest as _ingest  # noqa: E402
-from citydesk.session import scratch_path  # noqa: E402
-from citydesk.sources.store import TableStore  # noqa: E402
-
 
 def _runs(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "refresh_runs")
@@ -383,11 +382,11 @@ def backfill_raw_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def data_tests_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _star(spark, source_dir, materialize=True)
-    return _checks.data_tests_suite(s.tables())
+    return _suite.data_tests_suite(s.tables())
 
 
 def check_non_negative_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _checks.check_non_negative_resolution(_star(spark, source_dir).fact)
+    return _suite.check_non_negative_resolution(_star(spark, source_dir).fact)
 
 
 def star_schema_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -399,10 +398,6 @@ def star_schema_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- streams ------------------------------------------------------------------------------
 
-from citydesk.sources.tables import table_path  # noqa: E402
-from citydesk.streaming.keyed import RawLoadState  # noqa: E402
-from citydesk.streaming.landing import PageLandingStream  # noqa: E402
-
 
 def stream_land_api_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the API pages into landed raw rows; returns the rows landed."""
@@ -433,8 +428,6 @@ def stream_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- refresh jobs -------------------------------------------------------------------------
 
-from citydesk.plans import refresh as _refresh  # noqa: E402
-
 
 def upsert_latest_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     configure(spark)
@@ -463,8 +456,6 @@ def incremental_fact_refresh(spark: SparkSession, source_dir: str, run_id: int |
 
 # -- predictive reports -------------------------------------------------------------------
 
-from citydesk.plans import models as _models  # noqa: E402
-
 
 def resolution_time_model(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _star(spark, source_dir, materialize=True)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from citydesk.functions import fractional_hours
 from citydesk.operators.intervals import sessionize
 from citydesk.schema import KEY
+from citydesk.plans.staging import STAGING_CTES_SQL
+from citydesk.plans.star import STAR_CTES_SQL
 
 CLOSED = "Closed"
 
@@ -236,8 +238,6 @@ def approx_top_addresses(stg: DataFrame, k: int = 20) -> DataFrame:
 
 # -- independent SQL (DuckDB) ------------------------------------------------------------------
 
-from citydesk.plans.staging import STAGING_CTES_SQL  # noqa: E402
-from citydesk.plans.star import STAR_CTES_SQL  # noqa: E402
 
 SLA_BREACH_BY_AGENCY_SQL = STAGING_CTES_SQL + """
 SELECT agency, count(*) AS with_due,

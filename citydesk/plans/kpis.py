@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citydesk.schema import KEY
+from citydesk.plans.star import STAR_CTES_SQL
 
 HOURS = "resolution_time_hours"
 
@@ -181,7 +182,6 @@ def volume_anomaly_days(view: DataFrame, window_days: int = 28, sigmas: float =
 
 # -- independent SQL (DuckDB) ------------------------------------------------------------------
 
-from citydesk.plans.star import STAR_CTES_SQL  # noqa: E402
 
 _RES = """count(*) AS requests, count(*) FILTER (WHERE is_resolved) AS resolved,
   avg(resolution_time_hours) AS mean_hours"""

@@ -139,7 +139,9 @@ def test_sessions_agree_across_bucket_sizes(spark):
 
 
 def test_uncovered_gaps(spark):
-    d = lambda h: dt.datetime(2026, 1, 1) + dt.timedelta(hours=h)
+    def d(h):
+        return dt.datetime(2026, 1, 1) + dt.timedelta(hours=h)
+
     df = spark.createDataFrame([(d(0), d(5)), (d(5), d(8)), (d(3), d(6)), (d(10), d(12)), (d(11), d(20))], "s timestamp, e timestamp")
     assert [(r.gap_start, r.gap_end) for r in uncovered_gaps(df, "s", "e").collect()] == [(d(8), d(10))]
 

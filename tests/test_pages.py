@@ -65,7 +65,9 @@ def _obj(k, lat="38.5"):
 
 def test_hand_made_pages(spark):
     # invented API responses for the test
-    full = lambda *ks: "[" + ",".join(_obj(k) for k in ks) + "]"
+    def full(*ks):
+        return "[" + ",".join(_obj(k) for k in ks) + "]"
+
     rows = [
         # slice 0: 7 records, pages of 3, 3, 1; the second page is retried once
         _page(1, 0, 1, 200, full("a", "b", "c")),
