@@ -282,7 +282,8 @@ class SlicedTable:
 
         version = f"{self.root}/v={uuid.uuid4().hex[:16]}"
         tagged = rows.withColumn(self.SLICE, slice_col)
-        tagged.write.mode("errorifexists").partitionBy(self.SLICE).parquet(version)
+        # one writer per slice: a slice becomes a few files, not one per task
+        tagged.repartition(self.SLICE).write.mode("errorifexists").partitionBy(self.SLICE).parquet(version)
         written = set(list_dirs(self.spark, version, f"{self.SLICE}="))
         current = self.manifest()
         for s in slices:
