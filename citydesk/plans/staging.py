@@ -134,3 +134,31 @@ SELECT * FROM (
 ) WHERE position BETWEEN 1 AND 3000
 """
 )
+
+#: Values the lenient staging turns NULL: non-NULL text of a typed column that does not parse.
+STG_REQUESTS_LENIENT_REJECTS_SQL = (
+    f"WITH latest AS ({LATEST_VERSIONS_SQL})\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT unique_key, '{c}' AS column_name, {c} AS raw_value FROM latest "
+        f"WHERE {c} IS NOT NULL AND {test}"
+        for c, test in [
+            ("created_date", "try_strptime(created_date, '%Y-%m-%dT%H:%M:%S.%g') IS NULL"),
+            ("closed_date", "try_strptime(closed_date, '%Y-%m-%dT%H:%M:%S.%g') IS NULL"),
+            ("due_date", "try_strptime(due_date, '%Y-%m-%dT%H:%M:%S.%g') IS NULL"),
+            ("latitude", "TRY_CAST(latitude AS DOUBLE) IS NULL"),
+            ("longitude", "TRY_CAST(longitude AS DOUBLE) IS NULL"),
+        ]
+    )
+)
+
+STG_REQUESTS_LENIENT_SQL = (
+    f"WITH latest AS ({LATEST_VERSIONS_SQL})\n"
+    + """SELECT unique_key, agency, agency_name, complaint_type, descriptor, borough, incident_zip,
+  incident_address, city, community_board, council_district, status,
+  TRY_CAST(latitude AS DOUBLE) AS latitude, TRY_CAST(longitude AS DOUBLE) AS longitude,
+  try_strptime(created_date, '%Y-%m-%dT%H:%M:%S.%g') AT TIME ZONE 'UTC' AS created_at,
+  try_strptime(closed_date, '%Y-%m-%dT%H:%M:%S.%g') AT TIME ZONE 'UTC' AS closed_at,
+  try_strptime(due_date, '%Y-%m-%dT%H:%M:%S.%g') AT TIME ZONE 'UTC' AS due_at,
+  _loaded_at
+FROM latest"""
+)
