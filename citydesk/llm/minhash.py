@@ -108,7 +108,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     Within a bucket of candidates, members are first compared with the one that shares most
     buckets with others.  Only where that leaves several components are the rest compared with
-    more members, four times as many each round, until every pair of the bucket is linked,
+    more members, eight times as many each round, until every pair of the bucket is linked,
     compared, or joined by other links.  So large groups of copies take about one comparison
     each, and no link between components is given up.
     """
@@ -148,11 +148,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
             .select(F.least("hub", "member").alias("a"), F.greatest("hub", "member").alias("b"))
             .distinct()
         )
-        found = _confirmed(pairs, sets, percent)
-        links = (found if links is None else links.unionByName(found)).checkpoint()
-        roots = components(links)
+        found = _confirmed(pairs, sets, percent).checkpoint()
+        if not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            roots = components(links)
         compared = hub.select("band", F.col("hub").alias("member"))
-        buckets, hubs = at.drop("root").join(compared, ["band", "member"], "left_anti").checkpoint(), hubs * 4
+        buckets, hubs = at.drop("root").join(compared, ["band", "member"], "left_anti").checkpoint(), hubs * 8
     own = signed.where("doc_id IS NOT NULL AND set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("member"))
     if roots is not None:
         own = own.join(roots.withColumnRenamed("node", "member"), "member", "left").select(
