@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citydesk.llm.tokens import TextEncoder
+from citydesk.llm.tokens import shared_encoder
 
 BLOCK = "shard int, block int, n_ids long, width int, doc_ids array<long>, ids binary, universe long, low binary, high binary"
 
@@ -83,7 +83,7 @@ def write_token_files(
     vocabulary = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, block = TextEncoder(vocabulary.value), TaskContext.get().partitionId(), 0
+        encoder, shard, block = shared_encoder(vocabulary.value), TaskContext.get().partitionId(), 0
         schema = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("n_ids", pa.int64()), ("width", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("ids", pa.binary()), ("universe", pa.int64()), ("low", pa.binary()), ("high", pa.binary())])
         doc_ids, parts, size = [], [], 0
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -81,3 +82,9 @@ class TextEncoder:
             ids = np.array(found.ids, "<u4").tobytes()
             ends = (4 * np.searchsorted(np.array(found.word_ids), np.arange(len(new) + 1))).tolist()
             self._ids.update((piece, ids[a:b]) for piece, a, b in zip(new, ends, ends[1:]))
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> TextEncoder:
+    """The encoder that all tasks of a worker process use, one after another."""
+    return TextEncoder(tokenizer_json)
