@@ -11,6 +11,7 @@ import heapq
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -113,6 +114,12 @@ class PairEncoder:
         return " ".join(map(self._strings.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> PairEncoder:
+    """The encoder that all tasks of a worker process use, one after another."""
+    return PairEncoder(tokenizer_json)
+
+
 def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """doc_id, ids (little-endian unsigned 32-bit) and the text decoded from them, per row.
 
@@ -137,7 +144,7 @@ def _over_texts(docs: DataFrame, tokenizer_json: str, columns: str, make) -> Dat
     fields = [c.split() for c in columns.split(", ")]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PairEncoder(vocabulary.value)
+        encoder = shared_encoder(vocabulary.value)
         for batch in batches:
             rows = []
             for text in batch.column(1):
