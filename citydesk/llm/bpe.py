@@ -19,20 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from citydesk.llm.tokens import Remembered, byte_letters
+
 _LETTERS = "a-zß-öø-ÿ"
 #: The split pattern for lower-cased texts of Latin-1 letters, ASCII and white space.
 _PIECES = re.compile(rf"'(?:s|t|re|ve|m|ll|d)|[{_LETTERS}]+|[0-9]|[^\s{_LETTERS}0-9]+").findall
 _PLAIN = bytes([*range(9, 14), *range(32, 127), *range(0xC0, 0xD7), *range(0xD8, 0xF7), *range(0xF8, 0x100)])
 
 
-def byte_letters() -> list[str]:
-    """The printable character that stands for each byte in byte-level vocabularies: printable
-    Latin-1 characters for themselves, the other bytes in order from U+0100 on."""
-    shown = [*range(33, 127), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    rest = iter(range(0x100, 0x200))
-    return [chr(b) if b in shown else chr(next(rest)) for b in range(256)]
-
-
 class PairEncoder:
     """Encodes and decodes texts with a BPE tokenizer file whose words end in a suffix.
 
@@ -55,9 +49,13 @@ class PairEncoder:
         self._at_special = re.compile("(" + "|".join(map(re.escape, self._special)) + ")")
         library = Tokenizer.from_str(tokenizer_json)
         self._normalize, self._split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
-        self._letters = byte_letters()
-        self._limit = limit
-        self._words: dict[str, bytes] = {}
+        letters = byte_letters()
+
+        def of_word(word: str) -> bytes:
+            pieces = ("".join(map(letters.__getitem__, piece.encode())) for piece in _PIECES(word))
+            return np.array([i for piece in pieces for i in self.merge(piece)], "<u4").tobytes()
+
+        self._words = Remembered(of_word, limit).__getitem__
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word, given in the vocabulary's letters."""
@@ -98,15 +96,7 @@ class PairEncoder:
         if not plain:
             words = (word for word, _ in self._split(self._normalize(text)))
             return np.array([i for word in words for i in self.merge(word)], "<u4").tobytes()
-        words = text.lower().split()
-        new = set(words).difference(self._words)
-        if len(self._words) + len(new) > self._limit:
-            self._words.clear()
-            new = set(words)
-        for word in new:
-            ids = [i for piece in _PIECES(word) for i in self.merge("".join(map(self._letters.__getitem__, piece.encode())))]
-            self._words[word] = np.array(ids, "<u4").tobytes()
-        return b"".join(map(self._words.__getitem__, words))
+        return b"".join(map(self._words, text.lower().split()))
 
     def decode(self, ids: bytes) -> str:
         """The vocabulary strings of the ids.  The file names no decoder that would join words,

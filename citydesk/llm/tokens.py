@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: Letters of Latin-1.  For texts of these, ASCII and white space, the split pattern of
@@ -28,12 +29,37 @@ def tokenizer_text(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
+def byte_letters() -> list[str]:
+    """The printable character that stands for each byte in byte-level vocabularies: printable
+    Latin-1 characters for themselves, the other bytes in order from U+0100 on."""
+    shown = [*range(33, 127), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    rest = iter(range(0x100, 0x200))
+    return [chr(b) if b in shown else chr(next(rest)) for b in range(256)]
+
+
+class Remembered(dict):
+    """Results of a function by argument: the first ``limit`` are kept, later ones made anew.
+
+    Frequent words come early, so a full table still answers most calls.
+    """
+
+    def __init__(self, make: Callable[[str], bytes], limit: int):
+        super().__init__()
+        self._make, self._limit = make, limit
+
+    def __missing__(self, key: str) -> bytes:
+        value = self._make(key)
+        if len(self) < self._limit:
+            self[key] = value
+        return value
+
+
 class TextEncoder:
     """Encodes whole texts with a byte-level BPE tokenizer that has no normaliser.
 
     Byte-level BPE merges only within the pieces of a fixed split pattern, so the ids of a
     text are those of its pieces in a row.  The library encodes each piece once; later
-    occurrences come from a table of at most ``limit`` entries.  Texts outside Latin-1, with
+    occurrences come from tables of at most ``limit`` entries.  Texts outside Latin-1, with
     control characters or with a special token's string go to the library whole.
     """
 
@@ -42,9 +68,16 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._specials = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._limit = limit
-        self._words: dict[str, bytes] = {}  # of a word with a space before it
-        self._ids: dict[str, bytes] = {}
+        letters, tokenize = byte_letters(), self._tokenizer.model.tokenize
+
+        def of_piece(piece: str) -> bytes:
+            return array("I", [t.id for t in tokenize("".join(map(letters.__getitem__, piece.encode())))]).tobytes()
+
+        self._pieces = Remembered(of_piece, limit).__getitem__
+        self._words = Remembered(lambda word: self._joined(" " + word), limit).__getitem__
+
+    def _joined(self, text: str) -> bytes:
+        return b"".join(map(self._pieces, _PIECES(text)))
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers; null counts as empty."""
@@ -55,33 +88,11 @@ class TextEncoder:
         except UnicodeEncodeError:
             plain = False
         if not plain or any(s in text for s in self._specials):
-            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        if _OTHER_SPACE(text):  # white space that runs on across a space: split exactly
-            return self._joined(_PIECES(text))
+            return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if _OTHER_SPACE(text):  # white space that runs on across a space
+            return self._joined(text)
         first, *words = text.split(" ")
-        new = set(words).difference(self._words)
-        if len(self._words) + len(new) > self._limit:
-            self._words.clear()
-            new = set(words)
-        pieces = {word: _PIECES(" " + word) for word in new}
-        self._learn({p for found in pieces.values() for p in found})
-        self._words.update((word, b"".join(map(self._ids.__getitem__, found))) for word, found in pieces.items())
-        return self._joined(_PIECES(first)) + b"".join(map(self._words.__getitem__, words))
-
-    def _joined(self, pieces: list[str]) -> bytes:
-        self._learn(set(pieces))
-        return b"".join(map(self._ids.__getitem__, pieces))
-
-    def _learn(self, pieces: set[str]) -> None:
-        new = list(pieces.difference(self._ids))
-        if len(self._ids) + len(new) > self._limit:
-            self._ids.clear()
-            new = list(pieces)
-        if new:
-            found = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, "<u4").tobytes()
-            ends = (4 * np.searchsorted(np.array(found.word_ids), np.arange(len(new) + 1))).tolist()
-            self._ids.update((piece, ids[a:b]) for piece, a, b in zip(new, ends, ends[1:]))
+        return self._joined(first) + b"".join(map(self._words, words))
 
 
 @lru_cache(maxsize=1)
