@@ -98,6 +98,13 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _lone(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """How many shingles of each member no other one of ``members`` has."""
+    held = sets.join(members, "member", "left_semi").select("member", F.explode("hashes").alias("hash"))
+    single = held.groupBy("hash").agg(F.count("*").alias("holders"), F.min("member").alias("member")).where("holders = 1")
+    return single.groupBy("member").agg(F.count("*").alias("lone"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id, kept.
 
@@ -109,8 +116,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     Within a bucket of candidates, members are first compared with the one that shares most
     buckets with others.  Only where that leaves several components are the rest compared with
     more members, eight times as many each round, until every pair of the bucket is linked,
-    compared, or joined by other links.  So large groups of copies take about one comparison
-    each, and no link between components is given up.
+    compared, ruled out, or joined by other links.  What a member shares with no other one left
+    bounds its similarity to all of them, which rules most pairs out by two numbers.  So large
+    groups of copies take about one comparison each, and no link between components is given up.
     """
     spark = docs.sparkSession
     work_root(spark)
@@ -125,7 +133,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     sizes = placed.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     shared = placed.join(sizes, "band").checkpoint()
     weights = shared.groupBy("member").agg(F.sum("size").alias("weight"))
-    buckets = shared.drop("size").join(weights, "member").checkpoint()
+    buckets = shared.drop("size").join(weights, "member").withColumn("common", F.col("n")).checkpoint()
     wanted = buckets.select(F.col("member").alias("doc_id")).distinct()
     sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "member long, hashes array<long>").checkpoint()
 
@@ -139,12 +147,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         at = at.join(several.select("band"), "band").checkpoint()
         order = Window.partitionBy("band").orderBy(F.desc("weight"), "member")
         hub = at.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= hubs).select(
-            "band", F.col("member").alias("hub"), F.col("root").alias("hub_root"), F.col("n").alias("hub_n")
+            "band", F.col("member").alias("hub"), F.col("root").alias("hub_root"), F.col("n").alias("hub_n"), F.col("common").alias("hub_common")
         ).checkpoint()
         pairs = (
             at.join(hub, "band")
             .where(F.col("root") != F.col("hub_root"))
-            .where(100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n"))
+            .where((100 + percent) * F.least("common", "hub_common") >= percent * (F.col("n") + F.col("hub_n")))
             .select(F.least("hub", "member").alias("a"), F.greatest("hub", "member").alias("b"))
             .distinct()
         )
@@ -153,7 +161,13 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
             links = found if links is None else links.unionByName(found)
             roots = components(links)
         compared = hub.select("band", F.col("hub").alias("member"))
-        buckets, hubs = at.drop("root").join(compared, ["band", "member"], "left_anti").checkpoint(), hubs * 8
+        buckets = at.drop("root").join(compared, ["band", "member"], "left_anti")
+        if hubs == 1:
+            buckets = buckets.checkpoint()
+            lone = _lone(sets, buckets.select("member").distinct())
+            buckets = buckets.join(lone, "member", "left").withColumn("common", F.col("n") - F.coalesce("lone", F.lit(0)))
+            buckets = buckets.drop("lone").where(100 * F.col("common") >= percent * F.col("n"))
+        buckets, hubs = buckets.checkpoint(), hubs * 8
     own = signed.where("doc_id IS NOT NULL AND set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("member"))
     if roots is not None:
         own = own.join(roots.withColumnRenamed("node", "member"), "member", "left").select(
