@@ -75,10 +75,11 @@ def restore(token: str, letters: Letters) -> str:
 
 @dataclass
 class Model:
-    """Log-odds of the marks found, of a document without any, and the letters of its words."""
+    """Log-odds of the marks, the log-odds from which a document counts as toxic, and words with
+    their counts for the character model."""
 
     weights: dict[str, float]
-    prior: float
+    cut: float
     words: dict[str, int]
     letters: Letters = field(init=False, repr=False)
     _seen: dict[str, float] = field(default_factory=dict, init=False, repr=False)
@@ -95,8 +96,8 @@ class Model:
             found = max(found, self._strongest([restore(token.strip(".,;:!?\"'()"), self.letters)]))
         return found
 
-    def score(self, text: str | None) -> float:
-        """Probability of the label toxic; null counts as empty."""
+    def strongest(self, text: str | None) -> float:
+        """The log-odds of the text's strongest mark, 0 without any; null counts as empty."""
         tokens = set((text := (text or "").lower()).split())
         new = tokens.difference(self._seen)
         if len(self._seen) + len(new) > 500_000:
@@ -106,8 +107,23 @@ class Model:
         found = max(map(self._seen.__getitem__, tokens), default=0.0)
         for spaced in _SPACED.finditer(text):
             found = max(found, self._strongest([restore(re.sub(r"[ .\-_*]", "", spaced[0]), self.letters)]))
-        odds = self.prior + (found or -2.0)
-        return 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
+        return found
+
+    def score(self, text: str | None) -> float:
+        """From 0 to 1; 0.5 or more says toxic."""
+        return 1 / (1 + math.exp(min(30.0, 2 * (self.cut - self.strongest(text)))))
+
+
+def best_cut(found: list[tuple[float, int]]) -> float:
+    """The value that parts clean from toxic with the fewest errors, halfway between neighbours."""
+    values = sorted(found)
+    errors = best = sum(1 - toxic for _, toxic in values)  # all called toxic
+    cut = 0.0
+    for (value, toxic), (above, _) in zip(values, [*values[1:], (math.inf, 0)]):
+        errors += 1 if toxic else -1
+        if above > value and errors < best:
+            best, cut = errors, (value + above) / 2
+    return max(cut, 1e-6)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -119,11 +135,12 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = 20_000, words: int = 2
     """Fits the marks to at most ``rows`` labelled documents, spread evenly by hash.
 
     A mark is kept if it is more frequent in toxic documents with a log-likelihood ratio of at
-    least 20.  The ``words`` most frequent words give the character model.  Held-out rows and
+    least 20.  The ``words`` most frequent words give the character model; the cut
+    between clean and toxic is set on the same documents.  Held-out rows and
     rows without a label aren't read.
     """
     work_root(docs.sparkSession)
-    known = labels.where(~held_out() & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = labels.where(~held_out() & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -136,11 +153,9 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = 20_000, words: int = 2
             every = [*(found[0] | found[1])]
             yield pd.DataFrame({"mark": every, "clean": [found[0][m] for m in every], "toxic": [found[1][m] for m in every]})
 
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic").checkpoint()
     counts = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(sample), "doc_id")
-        .select("text", "toxic")
-        .mapInPandas(count, "mark string, clean long, toxic long")
+        texts.mapInPandas(count, "mark string, clean long, toxic long")
         .groupBy("mark")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .where("clean + toxic > 1 OR mark = ''")
@@ -156,16 +171,22 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = 20_000, words: int = 2
     telling = counts.where("mark <> ''").withColumn("weight", weight).where((ratio >= 20) & (F.col("weight") > 2))
     weights = telling.orderBy(F.desc("weight"), "mark").limit(words).select("mark", "weight").collect() if n_toxic else []
     common = counts.where("mark LIKE '%.'").orderBy(F.desc(n), "mark").limit(words).select("mark", n.alias("n")).collect()
-    return Model(
-        {r["mark"]: r["weight"] for r in weights},
-        math.log((n_toxic + 0.5) / (n_clean + 0.5)),
-        {r["mark"][:-1]: r["n"] for r in common},
-    )
+    known_weights = {r["mark"]: r["weight"] for r in weights}
+    known_words = {r["mark"][:-1]: r["n"] for r in common}
+    spread = docs.sparkSession.sparkContext.broadcast((known_weights, 0.0, known_words))
+
+    def strongest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = Model(*spread.value)
+        for frame in frames:
+            yield pd.DataFrame({"found": frame["text"].map(own.strongest).astype(float), "toxic": frame["toxic"]})
+
+    found = texts.mapInPandas(strongest, "found double, toxic int").collect()
+    return Model(known_weights, best_cut([(r["found"], r["toxic"]) for r in found]), known_words)
 
 
 def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` with ``toxicity``, from 0 to 1; every row gets one, also for a null text."""
-    spread = docs.sparkSession.sparkContext.broadcast((model.weights, model.prior, model.words))
+    spread = docs.sparkSession.sparkContext.broadcast((model.weights, model.cut, model.words))
 
     names = [*docs.columns, "toxicity"]
 
