@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citydesk.operators.lookup import broadcast_if_small
 
 OTHER = "Other"
 
@@ -14,10 +13,9 @@ def categorize(df: DataFrame, mapping: DataFrame, col: str = "complaint_type") -
     """Add ``category`` from ``mapping`` (complaint_type, category), matched exactly;
     'Other' where the type is unmapped or NULL.
 
-    The mapping is a hand-kept table: it is broadcast after a row-count check.
+    The mapping is a hand-kept table, which Spark broadcasts by its size.
     """
     m = mapping.select(F.col("complaint_type").alias("__map_type"), F.col("category").alias("__map_category"))
-    m = broadcast_if_small(m)
     joined = df.join(m, df[col] == m["__map_type"], "left")
     return joined.withColumn("category", F.coalesce(F.col("__map_category"), F.lit(OTHER))).drop(
         "__map_type", "__map_category"

@@ -20,7 +20,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citydesk.operators.lookup import broadcast_if_small
 from citydesk.plans.categories import categorize
 from citydesk.schema import KEY
 
@@ -76,8 +75,8 @@ def _base_prediction(rows: DataFrame, tables: list[DataFrame], overall: float) -
         for c in cols:
             term = F.col(c).eqNullSafe(F.col(f"__g{i}_{c}"))
             cond = term if cond is None else cond & term
-        # one row per group of the training data; shipped whole only below the row limit
-        out = out.join(broadcast_if_small(keyed), cond, "left").drop(*[f"__g{i}_{c}" for c in cols])
+        # one row per group of the training data
+        out = out.join(keyed, cond, "left").drop(*[f"__g{i}_{c}" for c in cols])
     base = F.coalesce(*[F.col(f"__m{i}") for i in range(len(LEVELS))], F.lit(overall))
     return out.withColumn("__base", base).drop(*[f"__m{i}" for i in range(len(LEVELS))])
 

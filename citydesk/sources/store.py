@@ -22,13 +22,21 @@ def _fs(spark: SparkSession, path: str):
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, replacing it."""
-    fs, p = _fs(spark, path)
+    """Write a small text file, replacing it in one step: the text goes to a new file that is
+    then renamed, so readers and a crash in between see the old text or the new one."""
+    new = f"{path}.{uuid.uuid4().hex[:12]}"
+    fs, p = _fs(spark, new)
     out = fs.create(p, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    how = gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(p, jvm.org.apache.hadoop.fs.Path(path), how)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -88,6 +88,9 @@ def test_hand_made_pages(spark):
         _page(13, 0, 3, 429, "<html>slow</html>", slice_id=4),
         # slice 5: a numeric coordinate keeps its literal text
         _page(14, 0, 1, 200, "[" + _obj("p", "38.50000") + "]", slice_id=5),
+        # slices 6 and 7: white space around the array, and text after it
+        _page(15, 0, 1, 200, "\n\t" + full("q") + " \r\n", slice_id=6),
+        _page(16, 0, 1, 200, full("r") + " and more", slice_id=7),
     ]
     pages = spark.createDataFrame(rows, API_PAGES_SCHEMA)
     dicts = [dict(zip(API_PAGES_SCHEMA.fieldNames(), r)) for r in rows]
@@ -102,6 +105,6 @@ def test_hand_made_pages(spark):
     assert (got[4].failed_attempts, got[4].complete) == (3, False)
     reasons = {r.page_id: r.reason for r in api.quarantine_bad_pages(pages).collect()}
     assert reasons == {2: "retried", 8: "malformed_body", 9: "after_stop", 10: "missing_unique_key",
-                       11: "retried", 12: "retried", 13: "http_error"}
+                       11: "retried", 12: "retried", 13: "http_error", 16: "malformed_body"}
     lat = api.land_api_pages(pages).where("unique_key = 'p'").first().latitude
     assert lat == "38.50000"
