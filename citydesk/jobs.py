@@ -396,6 +396,16 @@ def star_schema_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return _build.build_star_schema(spark, raw, store).as_dataframe(spark)
 
 
+def star_schema_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the star into a fresh folder and report every data test next to its model's status.
+    The report is stored with the build, also when tests fail."""
+    store = TableStore(spark, scratch_path(spark, "star"))
+    result = _build.build_star_schema(spark, _raw(spark, source_dir), store)
+    path = store.write_version("checks", _build.check_report(spark, result))
+    store.publish("checks", path)
+    return store.read("checks")
+
+
 # -- streams ------------------------------------------------------------------------------
 
 
