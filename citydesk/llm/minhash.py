@@ -8,11 +8,13 @@ full sets.  Documents with the same set are one member from the start.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -23,6 +25,8 @@ WORDS = 5
 #: 32 permutations give 64 values, in 16 bands of 4.  Two sets of similarity 0.85 agree on no
 #: band with a probability of 8 in a million.
 PERMUTATIONS, BAND = 32, 4
+#: 64-bit words of a set's parity sketch.
+SKETCH = 16
 
 _ODD = np.random.Generator(np.random.PCG64(20_240_229)).integers(1, 1 << 63, (2, PERMUTATIONS + WORDS), np.uint64) | np.uint64(1)
 _PLACE, _FACTOR, _SHIFT = _ODD[0, :WORDS], _ODD[0, WORDS:], _ODD[1, WORDS:]
@@ -65,8 +69,13 @@ def bands(hashes: np.ndarray) -> list[int]:
     return (mixed + np.arange(len(mixed), dtype=np.uint64)).view(np.int64).tolist()
 
 
-def _signed(hashes: np.ndarray) -> np.ndarray:
-    return hashes.view(np.int64)
+def parities(hashes: np.ndarray) -> np.ndarray:
+    """A bit for each of 1,024 parts of the hash range: whether the set has an odd number there.
+
+    Each bit in which two sketches differ stands for at least one shingle that only one set has.
+    """
+    parts = (hashes >> np.uint64(54)).astype(np.int64)
+    return np.packbits(np.bincount(parts, minlength=64 * SKETCH).astype(np.uint8) & 1).view(np.int64)
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,28 +90,25 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [_signed(shingles(text.as_py())) for text in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["member", "hashes"])
+        sets = [shingles(text.as_py()) for text in batch.column(1)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())), pa.array(map(parities, sets), pa.list_(pa.int64()))],
+            ["member", "hashes", "sketch"],
+        )
+
+
+def _may_link(sketch: str, other: str, shingles_of_both: Column, percent: int) -> Column:
+    """Whether two sets can be similar enough, by the least number of shingles they differ in."""
+    differing = reduce(operator.add, (F.bit_count(F.get(sketch, F.lit(i)).bitwiseXOR(F.get(other, F.lit(i)))) for i in range(SKETCH)))
+    return (100 + percent) * differing <= (100 - percent) * shingles_of_both
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full sets are similar enough."""
+    """The pairs of members ``a`` and ``b`` whose full sets are similar enough."""
     left = sets.select(F.col("member").alias("a"), F.col("hashes").alias("of_a"))
     right = sets.select(F.col("member").alias("b"), F.col("hashes").alias("of_b"))
     n_a, n_b, both = F.size("of_a"), F.size("of_b"), F.size(F.array_intersect("of_a", "of_b"))
-    return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .where((100 + percent) * both >= percent * (n_a + n_b))
-        .select("a", "b")
-    )
-
-
-def _lone(sets: DataFrame, members: DataFrame) -> DataFrame:
-    """How many shingles of each member no other one of ``members`` has."""
-    held = sets.join(members, "member", "left_semi").select("member", F.explode("hashes").alias("hash"))
-    single = held.groupBy("hash").agg(F.count("*").alias("holders"), F.min("member").alias("member")).where("holders = 1")
-    return single.groupBy("member").agg(F.count("*").alias("lone"))
+    return pairs.join(left, "a").join(right, "b").where((100 + percent) * both >= percent * (n_a + n_b)).drop("of_a", "of_b")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -114,11 +120,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     kept; rows that repeat a doc_id get its component.
 
     Within a bucket of candidates, members are first compared with the one that shares most
-    buckets with others.  Only where that leaves several components are the rest compared with
-    more members, eight times as many each round, until every pair of the bucket is linked,
-    compared, ruled out, or joined by other links.  What a member shares with no other one left
-    bounds its similarity to all of them, which rules most pairs out by two numbers.  So large
-    groups of copies take about one comparison each, and no link between components is given up.
+    buckets with others.  Only where that leaves several components are they compared with more
+    members, 32 times as many each round, until every pair of the bucket is compared or joined by
+    other links.  Sketches of the sets rule out most pairs below the threshold inside the join,
+    so a large group of copies gives about one pair each, and no link between components is lost.
     """
     spark = docs.sparkSession
     work_root(spark)
@@ -133,46 +138,47 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     sizes = placed.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     shared = placed.join(sizes, "band").checkpoint()
     weights = shared.groupBy("member").agg(F.sum("size").alias("weight"))
-    buckets = shared.drop("size").join(weights, "member").withColumn("common", F.col("n")).checkpoint()
-    wanted = buckets.select(F.col("member").alias("doc_id")).distinct()
-    sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "member long, hashes array<long>").checkpoint()
-
-    links, roots, hubs = None, None, 1
-    while not buckets.isEmpty():
-        at = buckets.withColumn("root", F.col("member"))
-        if roots is not None:
-            at = buckets.join(roots.withColumnRenamed("node", "member"), "member", "left")
-            at = at.withColumn("root", F.coalesce("root", "member"))
-        several = at.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y")
-        at = at.join(several.select("band"), "band").checkpoint()
-        order = Window.partitionBy("band").orderBy(F.desc("weight"), "member")
-        hub = at.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= hubs).select(
-            "band", F.col("member").alias("hub"), F.col("root").alias("hub_root"), F.col("n").alias("hub_n"), F.col("common").alias("hub_common")
-        ).checkpoint()
+    wanted = texts.join(weights.withColumnRenamed("member", "doc_id"), "doc_id", "left_semi").distinct()
+    sets = wanted.mapInArrow(_sets, "member long, hashes array<long>, sketch array<long>").checkpoint()
+    buckets = shared.drop("size").join(weights, "member").join(sets.select("member", "sketch"), "member")
+    roots = weights.select(F.col("member").alias("node"), F.col("member").alias("root"))
+
+    compared, hubs = 0, 1
+    while True:
+        at = buckets.join(roots.withColumnRenamed("node", "member"), "member")
+        left = at.groupBy("band").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("size"))
+        at = at.join(left.where((F.col("x") < F.col("y")) & (F.col("size") > compared)).select("band"), "band").checkpoint()
+        if at.isEmpty():
+            break
+        order = Window.partitionBy("band").orderBy(F.desc("weight"), "member", "sketch")
+        new = (F.col("rank") <= hubs) & (F.col("rank") > compared)
+        hub = at.withColumn("rank", F.row_number().over(order)).where(new).select(
+            "band", *(F.col(c).alias(f"hub_{c}") for c in ("member", "root", "n", "sketch"))
+        )
         pairs = (
             at.join(hub, "band")
             .where(F.col("root") != F.col("hub_root"))
-            .where((100 + percent) * F.least("common", "hub_common") >= percent * (F.col("n") + F.col("hub_n")))
-            .select(F.least("hub", "member").alias("a"), F.greatest("hub", "member").alias("b"))
+            .where(_may_link("sketch", "hub_sketch", F.col("n") + F.col("hub_n"), percent))
+            .select(
+                F.least("member", "hub_member").alias("a"),
+                F.greatest("member", "hub_member").alias("b"),
+                F.least("root", "hub_root").alias("root_a"),
+                F.greatest("root", "hub_root").alias("root_b"),
+            )
             .distinct()
         )
-        found = _confirmed(pairs, sets, percent).checkpoint()
-        if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            roots = components(links)
-        compared = hub.select("band", F.col("hub").alias("member"))
-        buckets = at.drop("root").join(compared, ["band", "member"], "left_anti")
-        if hubs == 1:
-            buckets = buckets.checkpoint()
-            lone = _lone(sets, buckets.select("member").distinct())
-            buckets = buckets.join(lone, "member", "left").withColumn("common", F.col("n") - F.coalesce("lone", F.lit(0)))
-            buckets = buckets.drop("lone").where(100 * F.col("common") >= percent * F.col("n"))
-        buckets, hubs = buckets.checkpoint(), hubs * 8
-    own = signed.where("doc_id IS NOT NULL AND set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("member"))
-    if roots is not None:
-        own = own.join(roots.withColumnRenamed("node", "member"), "member", "left").select(
-            "set_key", F.coalesce("root", "member").alias("member")
-        )
+        found = _confirmed(pairs, sets, percent)
+        joined = components(found.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+        tops = joined.select(F.col("node").alias("root"), F.col("root").alias("top"))
+        roots = roots.join(tops, "root", "left").select("node", F.coalesce("top", "root").alias("root")).checkpoint()
+        buckets, compared, hubs = at.drop("root"), hubs, hubs * 32
+    own = (
+        signed.where("doc_id IS NOT NULL AND set_key IS NOT NULL")
+        .groupBy("set_key")
+        .agg(F.min("doc_id").alias("member"))
+        .join(roots.withColumnRenamed("node", "member"), "member", "left")
+        .select("set_key", F.coalesce("root", "member").alias("member"))
+    )
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("member", "doc_id"))
     return signed.join(own, "set_key", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
