@@ -5,25 +5,24 @@ group-by and scoring is a join against small per-group tables.
 
 * Resolution hours are scored by the absolute error of ``ln(1 + hours)``; the
   constant minimising that error within a group is the group's median of
-  ``ln(1 + hours)``.  The model is a back-off over group medians, from the most
-  specific group with enough training requests to the overall median, with an
-  hour-of-day and weekday correction of the residual.
-* Weekly volume per category is forecast as a trimmed mean of the latest
-  training weeks (dropping the highest and lowest week, so one burst does not
-  carry forward).
+  ``ln(1 + hours)``.  The model starts from the overall median and moves towards
+  the median of each more specific group, the further the more training requests
+  the group has, with an hour-of-day and weekday correction of the residual.
+* Weekly volume per category is forecast as a weighted mean over all training
+  weeks, in which a week counts less the longer it is past.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.plans.categories import categorize
 from citydesk.schema import KEY
 
-#: Groups tried in order, most specific first.
+#: Groups of requests, most specific first.
 LEVELS = [
     ["complaint_type", "descriptor", "agency", "borough"],
     ["complaint_type", "descriptor", "agency"],
@@ -32,7 +31,8 @@ LEVELS = [
     ["agency"],
 ]
 
-MIN_GROUP = 15
+#: Training requests with which a group's own median counts as much as what wider groups say.
+HALFWAY = 15
 ACCURACY = 10_000
 
 
@@ -52,33 +52,41 @@ def _median(col: str):
     return F.percentile_approx(col, 0.5, ACCURACY)
 
 
+def _trust(requests: str) -> Column:
+    """How much a median over so many requests counts, from 0 to 1; 0 for a group never seen."""
+    return F.coalesce(F.col(requests) / (F.col(requests) + HALFWAY), F.lit(0.0))
+
+
 def fit_resolution_model(train: DataFrame) -> tuple[list[DataFrame], float, DataFrame, DataFrame]:
     """Group medians per level, the overall median, and residual corrections by
     hour of day and weekday."""
     overall = train.agg(_median("y").alias("m")).first()["m"]
     tables = []
     for i, cols in enumerate(LEVELS):
-        t = train.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"), _median("y").alias(f"__m{i}"))
-        tables.append(t.where(F.col("__n") >= MIN_GROUP).drop("__n"))
+        t = train.groupBy(*cols).agg(F.count(F.lit(1)).alias(f"__n{i}"), _median("y").alias(f"__m{i}"))
+        tables.append(t)
     base = _base_prediction(train, tables, overall)
     resid = base.withColumn("__r", F.col("y") - F.col("__base"))
     by_hour = resid.groupBy("hour").agg(_median("__r").alias("__dh"), F.count(F.lit(1)).alias("__nh"))
     by_day = resid.groupBy("weekday").agg(_median("__r").alias("__dw"), F.count(F.lit(1)).alias("__nw"))
-    return tables, overall, by_hour.where(F.col("__nh") >= MIN_GROUP), by_day.where(F.col("__nw") >= MIN_GROUP)
+    return tables, overall, by_hour, by_day
 
 
 def _base_prediction(rows: DataFrame, tables: list[DataFrame], overall: float) -> DataFrame:
     out = rows
     for i, (cols, t) in enumerate(zip(LEVELS, tables)):
-        keyed = t.select(*[F.col(c).alias(f"__g{i}_{c}") for c in cols], f"__m{i}")
+        keyed = t.select(*[F.col(c).alias(f"__g{i}_{c}") for c in cols], f"__n{i}", f"__m{i}")
         cond = None
         for c in cols:
             term = F.col(c).eqNullSafe(F.col(f"__g{i}_{c}"))
             cond = term if cond is None else cond & term
         # one row per group of the training data
         out = out.join(keyed, cond, "left").drop(*[f"__g{i}_{c}" for c in cols])
-    base = F.coalesce(*[F.col(f"__m{i}") for i in range(len(LEVELS))], F.lit(overall))
-    return out.withColumn("__base", base).drop(*[f"__m{i}" for i in range(len(LEVELS))])
+    out = out.withColumn("__base", F.lit(overall))
+    for i in reversed(range(len(LEVELS))):
+        toward = _trust(f"__n{i}") * (F.coalesce(f"__m{i}", "__base") - F.col("__base"))
+        out = out.withColumn("__base", F.col("__base") + toward)
+    return out.drop(*[f"__{part}{i}" for part in "nm" for i in range(len(LEVELS))])
 
 
 def resolution_time_model(fact: DataFrame, staging: DataFrame, split: dt.date = dt.date(2026, 7, 1)) -> DataFrame:
@@ -91,11 +99,10 @@ def resolution_time_model(fact: DataFrame, staging: DataFrame, split: dt.date =
     tables, overall, by_hour, by_day = fit_resolution_model(train)
     scored = _base_prediction(test, tables, overall)
     # at most 24 hours and 7 weekdays
-    scored = scored.join(F.broadcast(by_hour.drop("__nh")), "hour", "left").join(
-        F.broadcast(by_day.drop("__nw")), "weekday", "left"
-    )
+    scored = scored.join(F.broadcast(by_hour), "hour", "left").join(F.broadcast(by_day), "weekday", "left")
     # the corrections are shrunk by half: they are medians of residuals of a coarse fit
-    z = F.col("__base") + F.lit(0.5) * (F.coalesce("__dh", F.lit(0.0)) + F.coalesce("__dw", F.lit(0.0)))
+    by_time = _trust("__nh") * F.coalesce("__dh", F.lit(0.0)) + _trust("__nw") * F.coalesce("__dw", F.lit(0.0))
+    z = F.col("__base") + 0.5 * by_time
     pred = F.greatest(F.expm1(z), F.lit(0.0))
     return scored.select(KEY, pred.alias("predicted_hours"))
 
@@ -105,38 +112,27 @@ def weekly_volume_forecast(
     categories: DataFrame,
     first_forecast_week: dt.date = dt.date(2026, 8, 3),
     horizon_weeks: int = 4,
-    history_weeks: int = 8,
-    statistic: str = "trimmed_mean",
+    fading: float = 0.85,
 ) -> DataFrame:
     """Forecast requests per category for ``horizon_weeks`` Monday-starting weeks
-    from ``first_forecast_week``, trained on the weeks ending before it."""
+    from ``first_forecast_week``, trained on all weeks ending before it.
+
+    Each week counts ``fading`` times as much as the one after it.  Weeks without
+    requests count as 0, from the first training week of any category.
+    """
     per_request = categorize(view.select(KEY, "complaint_type", "full_date").distinct(), categories)
-    weeks = per_request.select(
+    weeks = per_request.groupBy(
         "category", F.date_trunc("week", F.col("full_date")).cast("date").alias("week_start")
-    ).groupBy("category", "week_start").agg(F.count(F.lit(1)).alias("requests"))
+    ).agg(F.count(F.lit(1)).alias("requests"))
     start = F.lit(first_forecast_week)
-    window_start = F.date_sub(start, 7 * history_weeks)
-    recent = weeks.where((F.col("week_start") < start) & (F.col("week_start") >= window_start))
-    cats = weeks.select("category").distinct()
-    grid = cats.select(
-        "category",
-        F.explode(F.sequence(window_start, F.date_sub(start, 7), F.expr("INTERVAL 7 DAYS"))).alias("week_start"),
+    age = F.datediff(start, F.col("week_start")) / 7
+    known = F.col("week_start") < start
+    weighted = weeks.groupBy("category").agg(
+        F.coalesce(F.sum(F.when(known, F.col("requests") * F.pow(F.lit(fading), age))), F.lit(0.0)).alias("__sum")
     )
-    filled = grid.join(recent, ["category", "week_start"], "left").fillna(0, ["requests"])
-    level = filled.groupBy("category").agg(F.sort_array(F.collect_list("requests")).alias("__w"))
-    if statistic == "median":
-        # absolute error is minimised by the median; at small counts it beats the mean
-        n = F.size("__w")
-        stat = (F.element_at("__w", F.floor((n + 1) / 2).cast("int")) + F.element_at("__w", F.ceil((n + 1) / 2).cast("int"))) / 2.0
-    else:
-        trimmed = F.slice("__w", 2, history_weeks - 2)
-        stat = F.aggregate(trimmed, F.lit(0.0), lambda acc, x: acc + x) / F.size(trimmed)
-    levels = level.select("category", stat.cast("double").alias("forecast"))
-    horizon = levels.select(
-        "category",
-        "forecast",
-        F.explode(
-            F.sequence(start, F.date_add(start, 7 * (horizon_weeks - 1)), F.expr("INTERVAL 7 DAYS"))
-        ).alias("week_start"),
+    oldest = weeks.where(known).agg(F.max(age).alias("age")).first()["age"] or 1
+    total = sum(fading**week for week in range(1, int(oldest) + 1))
+    horizon = F.sequence(start, F.date_add(start, 7 * (horizon_weeks - 1)), F.expr("INTERVAL 7 DAYS"))
+    return weighted.select(
+        "category", F.explode(horizon).alias("week_start"), (F.col("__sum") / total).alias("forecast")
     )
-    return horizon.select("category", "week_start", F.greatest(F.col("forecast"), F.lit(0.0)).alias("forecast"))
