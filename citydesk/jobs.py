@@ -272,6 +272,10 @@ def sla_breach_by_agency(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_
     return _analytics.sla_breach_by_agency(_staging(spark, source_dir), as_of)
 
 
+def open_share_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _analytics.open_share_curve(_staging(spark, source_dir))
+
+
 def duplicate_complaint_suspects(spark: SparkSession, source_dir: str) -> DataFrame:
     return _analytics.duplicate_complaint_suspects(_staging(spark, source_dir))
 

@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citydesk.functions import fractional_hours
+from citydesk.functions import fractional_hours, hours_between
 from citydesk.operators.intervals import sessionize
-from citydesk.schema import KEY
+from citydesk.schema import KEY, LOADED_AT
 from citydesk.plans.staging import STAGING_CTES_SQL
 from citydesk.plans.star import STAR_CTES_SQL
 
@@ -29,6 +29,26 @@ def sla_breach_by_agency(stg: DataFrame, as_of: dt.datetime) -> DataFrame:
     return out.withColumn("breach_rate", (F.col("closed_late") + F.col("open_overdue")) / F.col("with_due"))
 
 
+def open_share_curve(stg: DataFrame) -> DataFrame:
+    """Per agency, the share of requests still open after so many hours (Kaplan-Meier).
+
+    Open requests count for as long as they were seen open, so slow agencies don't look
+    fast just because their hard cases have no closing time yet.  One row per length, in
+    whole hours, at which a request closed.  The windows run over one row per agency and
+    length, not over requests.
+    """
+    length = F.greatest(hours_between("created_at", F.coalesce("closed_at", LOADED_AT)), F.lit(0).cast("long"))
+    ended = stg.where(F.col("agency").isNotNull() & F.col("created_at").isNotNull()).groupBy("agency", length.alias("hours")).agg(
+        F.count(F.lit(1)).alias("ended"), F.count("closed_at").alias("closed")
+    )
+    lengths = Window.partitionBy("agency").orderBy("hours")
+    longer = lengths.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    so_far = lengths.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_risk = ended.withColumn("at_risk", F.sum("ended").over(longer)).where("closed > 0")
+    stay = 1 - F.col("closed") / F.col("at_risk")
+    return at_risk.select("agency", "hours", "at_risk", "closed", F.product(stay).over(so_far).alias("open_share"))
+
+
 def duplicate_complaint_suspects(stg: DataFrame, window_minutes: int = 60) -> DataFrame:
     """Pairs of requests with the same address and complaint type created at most
     ``window_minutes`` apart.
@@ -247,6 +267,17 @@ SELECT agency, count(*) AS with_due,
    + count(*) FILTER (WHERE closed_at IS NULL AND due_at < TIMESTAMPTZ '2026-09-01 00:00:00+00')) / count(*) AS breach_rate
 FROM stg WHERE due_at IS NOT NULL GROUP BY agency"""
 
+OPEN_SHARE_CURVE_SQL = STAGING_CTES_SQL + """,
+s AS (SELECT agency, closed_at,
+        greatest((epoch_us(coalesce(closed_at, _loaded_at)) - epoch_us(created_at)) // 3600000000, 0) AS hours
+      FROM stg WHERE agency IS NOT NULL AND created_at IS NOT NULL),
+c AS (SELECT agency, hours, count(*) AS closed FROM s WHERE closed_at IS NOT NULL GROUP BY agency, hours),
+r AS (SELECT c.agency, c.hours, count(*) AS at_risk, any_value(c.closed) AS closed
+      FROM c JOIN s ON s.agency = c.agency AND s.hours >= c.hours GROUP BY c.agency, c.hours)
+SELECT agency, hours, at_risk, closed,
+  product(1 - closed / at_risk) OVER (PARTITION BY agency ORDER BY hours) AS open_share
+FROM r"""
+
 DUPLICATE_COMPLAINT_SUSPECTS_SQL = STAGING_CTES_SQL + """,
 s AS (SELECT * FROM stg WHERE incident_address IS NOT NULL AND complaint_type IS NOT NULL AND created_at IS NOT NULL)
 SELECT a.unique_key AS key_a, b.unique_key AS key_b, a.incident_address, a.complaint_type,

@@ -21,6 +21,7 @@ CASES = [
     ("load_latency_hours", audit.LOAD_LATENCY_HOURS_SQL),
     ("run_coverage_gaps", audit.RUN_COVERAGE_GAPS_SQL),
     ("sla_breach_by_agency", analytics.SLA_BREACH_BY_AGENCY_SQL),
+    ("open_share_curve", analytics.OPEN_SHARE_CURVE_SQL),
     ("duplicate_complaint_suspects", analytics.DUPLICATE_COMPLAINT_SUSPECTS_SQL),
     ("repeat_address_hotspots", analytics.REPEAT_ADDRESS_HOTSPOTS_SQL),
     ("complaint_bursts", analytics.COMPLAINT_BURSTS_SQL),
