@@ -271,9 +271,10 @@ def test_every_capacity_binds():
     assert max(n.values()) == 3 and 500_000 < max(cost.values()) <= 600_000
 
 
-def test_near_duplicates(docs, empty):
+def near_groups(rows: list[tuple[int, str | None]]) -> dict[int, tuple]:
+    """n_shingles, component_id and kept by doc_id, from comparing all pairs."""
     sets = {}
-    for i, text in ROWS:
+    for i, text in rows:
         words = (text or "").encode().lower().split()
         sets[i] = {tuple(words[j : j + 5]) for j in range(max(1, len(words) - 4))} if words else set()
     root = {i: i for i in sets}
@@ -288,6 +289,26 @@ def test_near_duplicates(docs, empty):
             if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
                 a, b = sorted((top(i), top(j)))
                 root[b] = a
+    return {i: (len(sets[i]), top(i), top(i) == i) for i in sets}
+
+
+def test_near_duplicates(docs, empty):
     found = by_id(minhash.near_duplicates(docs))
-    assert {i: tuple(r)[1:] for i, r in found.items()} == {i: (len(sets[i]), top(i), top(i) == i) for i in sets}
+    assert {i: tuple(r)[1:] for i, r in found.items()} == near_groups(ROWS)
     assert minhash.near_duplicates(empty).count() == 0
+
+
+def test_near_duplicates_around_the_threshold(spark):
+    """A group whose members are linked with some others only, in buckets of over 32 members."""
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(140)]
+    rows = []
+    for i in range(150):
+        copy = list(base)
+        for place in rng.sample(range(140), rng.choice((1, 2, 2, 3))):
+            copy[place] = f"z{i}"
+        rows.append((i, " ".join(copy)))
+    expected = near_groups(rows)
+    assert 1 < len({component for _, component, _ in expected.values()}) < len(rows)
+    found = by_id(minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: tuple(r)[1:] for i, r in found.items()} == expected
