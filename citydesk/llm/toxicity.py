@@ -14,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -30,6 +31,8 @@ _DISGUISED = re.compile(rf"(?=.*[^\W\d_])(?:.*([^\W\d_])\1\1|.*[^\W\d_][{_SIGN}]
 _SPACED = re.compile(r"(?<!\S)\w(?:[ .\-_*]\w){3,}(?!\w)")
 _WORD = re.compile(r"[^\W\d_]+")
 _PREFIXES = (4, 5, 6)
+#: Letters without an alphabet, which no sign stands for, count as one in the character model.
+_IDEOGRAPH = re.compile("[㐀-鿿가-힣豈-﫿\U00020000-\U0003ffff]")
 
 
 def marks(word: str) -> list[str]:
@@ -37,19 +40,37 @@ def marks(word: str) -> list[str]:
     return [word + ".", *(word[:n] for n in _PREFIXES if len(word) >= n)]
 
 
+def trigrams(tokens: dict[str, int]) -> Counter:
+    """Counts of three characters in a row in words; ``^^`` begins a word and ``$`` ends it."""
+    text = "\n\n" + "".join(f"{_IDEOGRAPH.sub('一', token)}\n" for token in tokens)
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+    times = np.repeat([0, *tokens.values()], [2, *(len(token) + 1 for token in tokens)])
+    place, kinds = pd.factorize(codes)
+    letter = np.array([chr(c).isalpha() for c in kinds])[place]
+    first, second, third = letter[:-2], letter[1:-1], letter[2:]
+    before = np.where(first & second, codes[:-2], ord("^")) << 42 | np.where(second, codes[1:-1], ord("^")) << 21
+    whole = (before | np.where(third, codes[2:], ord("$")))[second | third]
+    place, found = pd.factorize(whole)
+    counts = np.bincount(place, times[2:][second | third], len(found)).astype(np.int64)
+    part = (1 << 21) - 1
+    return Counter({chr(c >> 42) + chr(c >> 21 & part) + chr(c & part): n for c, n in zip(found.tolist(), counts.tolist())})
+
+
 class Letters:
     """A character trigram model of words, smoothed by adding a little to every count."""
 
-    def __init__(self, words: dict[str, int]):
-        self.after, self.of = Counter(), Counter()
-        for word, n in words.items():
-            text = f"^^{word}$"
-            for i in range(2, len(text)):
-                self.after[text[i - 2 : i + 1]] += n
-                self.of[text[i - 2 : i]] += n
+    def __init__(self, counts: dict[str, int]):
+        self.after, self.of = counts, Counter()
+        for text, n in counts.items():
+            self.of[text[:2]] += n
+        self._costs: dict[str, float] = {}
 
     def cost(self, before: str, letter: str) -> float:
-        return -math.log((self.after[before + letter] + 0.01) / (self.of[before] + 0.5))
+        text = before + letter
+        if text not in self._costs:
+            known = _IDEOGRAPH.sub("一", text)
+            self._costs[text] = -math.log((self.after.get(known, 0) + 0.01) / (self.of[known[:2]] + 0.5))
+        return self._costs[text]
 
 
 def restore(token: str, letters: Letters) -> str:
@@ -75,17 +96,17 @@ def restore(token: str, letters: Letters) -> str:
 
 @dataclass
 class Model:
-    """Log-odds of the marks, the log-odds from which a document counts as toxic, and words with
-    their counts for the character model."""
+    """Log-odds of the marks, the log-odds from which a document counts as toxic, and the counts
+    of the character model."""
 
     weights: dict[str, float]
     cut: float
-    words: dict[str, int]
+    counts: dict[str, int]
     letters: Letters = field(init=False, repr=False)
     _seen: dict[str, float] = field(default_factory=dict, init=False, repr=False)
 
     def __post_init__(self):
-        self.letters = Letters(self.words)
+        self.letters = Letters(self.counts)
 
     def _strongest(self, words: Iterable[str]) -> float:
         return max((self.weights.get(m, 0.0) for word in words for m in marks(word)), default=0.0)
@@ -131,13 +152,34 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(True))
 
 
-def learn(docs: DataFrame, labels: DataFrame, rows: int = 20_000, words: int = 20_000) -> Model:
+def count_letters(docs: DataFrame) -> dict[str, int]:
+    """Trigrams of the words of all documents; a token counts once in each.
+
+    The alphabets bound their number, so the driver can hold them for a corpus of any size.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, found = Counter(), Counter()
+        for batch in batches:
+            for text in batch.column("text"):
+                tokens.update(set((text.as_py() or "").lower().split()))
+                if len(tokens) > 200_000:
+                    found.update(trigrams(tokens))
+                    tokens.clear()
+        found.update(trigrams(tokens))
+        yield pa.RecordBatch.from_pydict({"letters": pa.array([*found], pa.string()), "n": pa.array([*found.values()], pa.int64())})
+
+    counts = docs.select("text").mapInArrow(count, "letters string, n long").groupBy("letters").agg(F.sum("n").alias("n"))
+    return {r["letters"]: r["n"] for r in counts.collect()}
+
+
+def learn(docs: DataFrame, labels: DataFrame, rows: int = 20_000, marked: int = 20_000) -> Model:
     """Fits the marks to at most ``rows`` labelled documents, spread evenly by hash.
 
     A mark is kept if it is more frequent in toxic documents with a log-likelihood ratio of at
-    least 20.  The ``words`` most frequent words give the character model; the cut
-    between clean and toxic is set on the same documents.  Held-out rows and
-    rows without a label aren't read.
+    least 20, at most ``marked`` of them; the cut between clean and toxic is set on the same
+    documents.  Held-out labels and rows without one aren't read.  The character model needs no
+    labels and counts all of ``docs``.
     """
     work_root(docs.sparkSession)
     known = labels.where(~held_out() & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -169,11 +211,10 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = 20_000, words: int = 2
     ratio = 2 * (part(F.col("toxic"), n * share) + part(F.col("clean"), n * (1 - share)))
     weight = F.log((F.col("toxic") + 0.5) / (n_toxic + 1.0)) - F.log((F.col("clean") + 0.5) / (n_clean + 1.0))
     telling = counts.where("mark <> ''").withColumn("weight", weight).where((ratio >= 20) & (F.col("weight") > 2))
-    weights = telling.orderBy(F.desc("weight"), "mark").limit(words).select("mark", "weight").collect() if n_toxic else []
-    common = counts.where("mark LIKE '%.'").orderBy(F.desc(n), "mark").limit(words).select("mark", n.alias("n")).collect()
+    weights = telling.orderBy(F.desc("weight"), "mark").limit(marked).select("mark", "weight").collect() if n_toxic else []
     known_weights = {r["mark"]: r["weight"] for r in weights}
-    known_words = {r["mark"][:-1]: r["n"] for r in common}
-    spread = docs.sparkSession.sparkContext.broadcast((known_weights, 0.0, known_words))
+    letters = count_letters(docs)
+    spread = docs.sparkSession.sparkContext.broadcast((known_weights, 0.0, letters))
 
     def strongest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = Model(*spread.value)
@@ -181,12 +222,12 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = 20_000, words: int = 2
             yield pd.DataFrame({"found": frame["text"].map(own.strongest).astype(float), "toxic": frame["toxic"]})
 
     found = texts.mapInPandas(strongest, "found double, toxic int").collect()
-    return Model(known_weights, best_cut([(r["found"], r["toxic"]) for r in found]), known_words)
+    return Model(known_weights, best_cut([(r["found"], r["toxic"]) for r in found]), letters)
 
 
 def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` with ``toxicity``, from 0 to 1; every row gets one, also for a null text."""
-    spread = docs.sparkSession.sparkContext.broadcast((model.weights, model.cut, model.words))
+    spread = docs.sparkSession.sparkContext.broadcast((model.weights, model.cut, model.counts))
 
     names = [*docs.columns, "toxicity"]
 

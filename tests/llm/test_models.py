@@ -64,6 +64,15 @@ def test_toxicity(labelled, spark):
     assert toxicity.score_documents(docs.limit(0), model).count() == 0
 
 
+def test_letters_are_counted_in_all_documents(labelled, spark):
+    docs, labels = labelled
+    # Made-up words that stand only in documents without a label.
+    more = spark.createDataFrame([(9000 + i, "quixo Quixo 漢字") for i in range(7)] + [(None, None)], "doc_id long, text string")
+    model = toxicity.learn(docs.union(more), labels, rows=100)
+    assert model.counts["qui"] == 7 and model.counts["^^一"] == 7
+    assert "".join(toxicity.restore("qu1x0", model.letters)) == "quixo"
+
+
 def test_pipeline(labelled, spark, tmp_path):
     docs, labels = labelled
     line = "the same line stands in many documents"
