@@ -2,8 +2,9 @@
 
 Words written with digits and signs for letters, with letters repeated or set apart go through a
 noisy channel: a lattice of the letters each sign may stand for, decoded by Viterbi search under a
-character trigram model.  Words and word beginnings that mark toxic documents are learned from
-labels; the strongest mark in the restored text gives the score.
+character trigram model of the whole corpus, which also finds where words begin and end.  Words and
+word beginnings that mark toxic documents are learned from labels; the strongest mark in the
+restored text gives the score.
 """
 
 from __future__ import annotations
@@ -27,13 +28,20 @@ from citydesk.session import work_root
 SIGNS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "*": "aeiou"}
 
 _SIGN = re.escape("".join(SIGNS))
-_DISGUISED = re.compile(rf"(?=.*[^\W\d_])(?:.*([^\W\d_])\1\1|.*[^\W\d_][{_SIGN}]+[^\W\d_]|[{_SIGN}]+[^\W\d_]{{2,}}|.*[^\W\d_][._\-*][^\W\d_])")
-_SPACED = re.compile(r"(?<!\S)\w(?:[ .\-_*]\w){3,}(?!\w)")
 _WORD = re.compile(r"[^\W\d_]+")
 _PREFIXES = (4, 5, 6)
+
+#: Letters, signs and what may stand between the letters of one word; other punctuation parts words.
+_PIECE = re.compile(rf"(?:[^\W\d_]|[{_SIGN}._\-])+")
+#: Holds a letter, and a sign, a letter written twice, something between letters, or many letters.
+_DISGUISED = re.compile(rf"(?=.*?[^\W\d_])(?:.*?(?:[{_SIGN}]|([^\W\d_])\1|[^\W\d_][._\-]+[^\W\d_])|.{{20}})")
+_SPACED = re.compile(r"(?<!\S)\w(?:[ .\-_*]\w){3,}(?!\w)")
 #: Letters without an alphabet, which no sign stands for, count as one in the character model.
 _IDEOGRAPH = re.compile("[㐀-鿿가-힣豈-﫿\U00020000-\U0003ffff]")
 
+#: Costs of a letter doubled by mistake, of a space left out, put in and meant, and of a known word.
+_DOUBLED, _JOINED, _PARTED, _MEANT, _KNOWN = 2.3, 4.0, 0.5, 1.5, 9.0
+
 
 def marks(word: str) -> list[str]:
     """The word itself, ended by a dot, and its beginnings."""
@@ -57,9 +65,12 @@ def trigrams(tokens: dict[str, int]) -> Counter:
 
 
 class Letters:
-    """A character trigram model of words, smoothed by adding a little to every count."""
+    """A character trigram model of words, smoothed by adding a little to every count, and some
+    words known as a whole."""
 
-    def __init__(self, counts: dict[str, int]):
+    def __init__(self, counts: dict[str, int], words: Iterable[str] = ()):
+        self.words = {f"#{word}" for word in words}
+        self.begun = {word[:n] for word in self.words for n in range(2, len(word) + 1)}
         self.after, self.of = counts, Counter()
         for text, n in counts.items():
             self.of[text[:2]] += n
@@ -72,26 +83,71 @@ class Letters:
             self._costs[text] = -math.log((self.after.get(known, 0) + 0.01) / (self.of[known[:2]] + 0.5))
         return self._costs[text]
 
+    def end(self, last: str) -> float:
+        """The cost of ending a word, or none, here."""
+        if last[0] == "#":
+            return 0.0 if last in self.words else math.inf
+        return 0.0 if last == "^^" else self.cost(last, "$")
+
 
-def restore(token: str, letters: Letters) -> str:
-    """The likeliest word behind a disguised one, in lower case."""
-    paths = {"^^": (0.0, "")}
-    for run in re.finditer(r"(.)\1*", re.sub(r"(?<=\w)[._\-](?=\w)", "", token.lower()), re.S):
+def restore(text: str, letters: Letters) -> list[str]:
+    """The likeliest words behind a disguised text in lower case.
+
+    Each character that is no letter may part words or stand for nothing, unless it is a digit;
+    words may also have been joined.
+    """
+    # By the last two characters, or # and what is said of a known word: the cost, and the text as
+    # pairs of what was before and a character.
+    paths: dict[str, tuple[float, tuple | None]] = {"^^": (0.0, None)}
+    for run in re.finditer(r"(.)\1*", text, re.S):
         sign, n = run[1], len(run[0])
-        if not (sign.isalpha() or sign in SIGNS):
-            continue
-        # A letter written twice may be meant so; one written more often is meant once or twice.
-        texts = [(c * m, 2.3 * (n == 2 and m == 1)) for c in SIGNS.get(sign, sign) for m in ((1, 2) if n > 1 else (1,))]
-        step: dict[str, tuple[float, str]] = {}
-        for last, (cost, text) in paths.items():
-            for more, channel in texts:
-                total, end = cost + channel, last
-                for letter in more:
-                    total, end = total + letters.cost(end, letter), end[1] + letter
-                if end not in step or total < step[end][0]:
-                    step[end] = total, text + more
-        paths = step
-    return min((cost + letters.cost(last, "$"), text) for last, (cost, text) in paths.items())[1]
+        may = sign if sign.isalpha() else SIGNS.get(sign, "")
+        for _ in range(min(n, 2)):
+            step: dict[str, tuple[float, tuple | None]] = {}
+
+            def reach(end: str, cost: float, said: tuple | None) -> None:
+                if end not in step or cost < step[end][0]:
+                    step[end] = cost, said
+
+            for last, (cost, said) in paths.items():
+                over = letters.end(last)
+                for letter in may:
+                    if last + letter in letters.begun:
+                        reach(last + letter, cost, (said, letter))
+                    if over == math.inf:
+                        continue
+                    reach(last[-1] + letter, cost + letters.cost(last[-2:], letter), (said, letter))
+                    parted, new = ((said, " "), cost + _JOINED + over) if last != "^^" else (said, cost)
+                    reach("^" + letter, new + letters.cost("^^", letter), (parted, letter))
+                    if "#" + letter in letters.begun:
+                        reach("#" + letter, new + _KNOWN, (parted, letter))
+                if last[-1] in may:
+                    reach(last, cost + _DOUBLED * (n < 3), said)
+                if not sign.isalnum():
+                    reach("^^", cost + _MEANT + over, (said, " "))
+                    if sign not in SIGNS or sign == "*":
+                        reach(last, cost + _PARTED, said)
+            paths = step or paths
+    said = min((cost + letters.end(last), last) for last, (cost, _) in paths.items())[1]
+    out, at = [], paths[said][1]
+    while at:
+        at, letter = at
+        out.append(letter)
+    return "".join(reversed(out)).split()
+
+
+#: Stars within or beside a word, which may be any vowel; three or more after it are none.
+_STARRED = re.compile(r"\*[^\W\d_]|[^\W\d_]\*\*?(?!\*)")
+
+
+def disguises(texts: set[str]) -> str:
+    """A pattern for any of the texts in letters and signs, each once or more often, which may be
+    set apart by dots, dashes and underscores."""
+    if not texts or "" in texts:
+        return "" if texts else "(?!)"
+    rest = {c: disguises({t[1:].lstrip(c) for t in texts if t[0] == c}) for c in sorted({t[0] for t in texts})}
+    signs = {c: re.escape(c + "".join(sign for sign, may in SIGNS.items() if c in may and sign != "*")) for c in rest}
+    return "(?:" + "|".join(rf"[{signs[c]}][{signs[c]}._\-]*{more}" for c, more in rest.items()) + ")"
 
 
 @dataclass
@@ -103,31 +159,43 @@ class Model:
     cut: float
     counts: dict[str, int]
     letters: Letters = field(init=False, repr=False)
+    _may: re.Pattern = field(init=False, repr=False)
     _seen: dict[str, float] = field(default_factory=dict, init=False, repr=False)
 
     def __post_init__(self):
-        self.letters = Letters(self.counts)
+        self.letters = Letters(self.counts, (mark[:-1] for mark in self.weights if mark[-1] == "."))
+        self._may = re.compile(disguises({mark.rstrip(".") for mark in self.weights}))
+
+    def _may_hold(self, text: str) -> bool:
+        """Whether any mark can be in what the text is restored to."""
+        return bool(self._may.search(text) or "*" in text and _STARRED.search(text))
 
     def _strongest(self, words: Iterable[str]) -> float:
         return max((self.weights.get(m, 0.0) for word in words for m in marks(word)), default=0.0)
 
+    def _restored(self, text: str) -> float:
+        return self._strongest(restore(text, self.letters))
+
     def _of_token(self, token: str) -> float:
         found = self._strongest(_WORD.findall(token))
-        if _DISGUISED.match(token) and len(token) <= 64:
-            found = max(found, self._strongest([restore(token.strip(".,;:!?\"'()"), self.letters)]))
+        for piece in _PIECE.findall(token):
+            if _DISGUISED.match(piece):
+                found = max(found, self._restored(piece))
         return found
 
     def strongest(self, text: str | None) -> float:
         """The log-odds of the text's strongest mark, 0 without any; null counts as empty."""
-        tokens = set((text := (text or "").lower()).split())
-        new = tokens.difference(self._seen)
-        if len(self._seen) + len(new) > 500_000:
-            self._seen.clear()
-            new = tokens
-        self._seen.update((token, self._of_token(token)) for token in new)
-        found = max(map(self._seen.__getitem__, tokens), default=0.0)
+        text, found = (text or "").lower(), 0.0
+        if self._may_hold(text):
+            tokens = set(text.split())
+            new = tokens.difference(self._seen)
+            if len(self._seen) + len(new) > 500_000:
+                self._seen.clear()
+                new = tokens
+            self._seen.update((token, self._of_token(token) if self._may_hold(token) else 0.0) for token in new)
+            found = max(map(self._seen.__getitem__, tokens), default=0.0)
         for spaced in _SPACED.finditer(text):
-            found = max(found, self._strongest([restore(re.sub(r"[ .\-_*]", "", spaced[0]), self.letters)]))
+            found = max(found, self._restored(re.sub(r"[ .\-_*]", "", spaced[0])))
         return found
 
     def score(self, text: str | None) -> float:

@@ -73,6 +73,16 @@ def test_letters_are_counted_in_all_documents(labelled, spark):
     assert "".join(toxicity.restore("qu1x0", model.letters)) == "quixo"
 
 
+def test_disguises_within_tokens(labelled):
+    """Made-up disguises of the insults in the labelled sentences."""
+    model = toxicity.learn(*labelled)
+    long = "barintolvernaspel" * 6
+    for text in ("stuupid", "stupi" + "d" * 60, "s" * 70 + "tup1d", "barin,m0r0n", "barin.m0r0n", "(m0r0n/barin)", "5tup1d", "m0r0n5", f"{long}m0r0n{long}"):
+        assert model.score(text) > 0.5, text
+    for text in ("sann tol", "barin,detol", long, "a55 b00", "***", "tol!!! ver***"):
+        assert model.score(text) < 0.5, text
+
+
 def test_pipeline(labelled, spark, tmp_path):
     docs, labels = labelled
     line = "the same line stands in many documents"
