@@ -35,7 +35,8 @@ _PREFIXES = (4, 5, 6)
 _PIECE = re.compile(rf"(?:[^\W\d_]|[{_SIGN}._\-])+")
 #: Holds a letter, and a sign, a letter written twice, something between letters, or many letters.
 _DISGUISED = re.compile(rf"(?=.*?[^\W\d_])(?:.*?(?:[{_SIGN}]|([^\W\d_])\1|[^\W\d_][._\-]+[^\W\d_])|.{{20}})")
-_SPACED = re.compile(r"(?<!\S)\w(?:[ .\-_*]\w){3,}(?!\w)")
+#: Four or more letters or signs set apart; each may be repeated.
+_SPACED = re.compile(rf"[\W_](?:([^\W\d_]|[{_SIGN}])\1*[\s._\-*]+){{3,}}([^\W\d_]|[{_SIGN}])\2*(?![^\W_])")
 #: Letters without an alphabet, which no sign stands for, count as one in the character model.
 _IDEOGRAPH = re.compile("[㐀-鿿가-힣豈-﫿\U00020000-\U0003ffff]")
 
@@ -194,8 +195,9 @@ class Model:
                 new = tokens
             self._seen.update((token, self._of_token(token) if self._may_hold(token) else 0.0) for token in new)
             found = max(map(self._seen.__getitem__, tokens), default=0.0)
-        for spaced in _SPACED.finditer(text):
-            found = max(found, self._restored(re.sub(r"[ .\-_*]", "", spaced[0])))
+        for spaced in _SPACED.finditer(" " + text):
+            if self._may_hold("".join(spaced[0].split())):
+                found = max(found, self._restored(spaced[0].strip()))
         return found
 
     def score(self, text: str | None) -> float:

@@ -83,6 +83,17 @@ def test_disguises_within_tokens(labelled):
         assert model.score(text) < 0.5, text
 
 
+def test_words_in_spaced_letters(labelled, spark):
+    """Made-up insults set apart, after other words that are or are not."""
+    docs, labels = labelled
+    more = spark.createDataFrame([(9000 + i, "you are such a one") for i in range(300)], "doc_id long, text string")
+    model = toxicity.learn(docs.union(more), labels)
+    for text in ("such a m o r o n", "y o u m o r o n", "y o u a r e a m o r o n !", "such a $ t u p 1 d one", "a m-o-r-o-n"):
+        assert model.score(text) > 0.5, text
+    for text in ("y o u a r e", "a b c d e f g", "1 2 3 4 5 6", "s u c h a o n e"):
+        assert model.score(text) < 0.5, text
+
+
 def test_pipeline(labelled, spark, tmp_path):
     docs, labels = labelled
     line = "the same line stands in many documents"
