@@ -96,7 +96,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, query_rows: int
     numbers = asked.select("dim", F.row_number().over(Window.partitionBy("dim").orderBy("block")).alias("number"), "ids", "vectors")
     totals = asked.groupBy("dim").agg(F.count("*").cast("int").alias("blocks"))
     found = (
-        _blocks(clean(vectors), rows)
+        _blocks(clean(vectors).dropDuplicates(), rows)
         .drop("block")
         .join(totals, "dim")
         .withColumn("number", F.explode(F.sequence(F.lit(1), F.col("blocks"))))

@@ -34,6 +34,13 @@ def test_nearest(spark):
     assert nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_repeated_vectors_take_no_places(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(30)]
+    table = spark.createDataFrame(rows * 2 + rows[1:2] * 10, "id long, vector array<float>").coalesce(1)
+    found = nearest(table, table.where("id = 0"), k=10).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == list(range(1, 11))
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up sentences; the toxic ones hold one of two insults."""
