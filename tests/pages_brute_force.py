@@ -54,9 +54,6 @@ def scan(pages):
             p = final[o]
             objs = _objects(p["body"]) if p["http_status"] == 200 else None
             accepted = objs is not None and all(x.get("unique_key") is not None for x in objs)
-            if o != expected:
-                stop_offset = stop_point = expected
-                break
             if not accepted:
                 stop_offset = stop_point = o
                 break

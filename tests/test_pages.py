@@ -91,6 +91,11 @@ def test_hand_made_pages(spark):
         # slices 6 and 7: white space around the array, and text after it
         _page(15, 0, 1, 200, "\n\t" + full("q") + " \r\n", slice_id=6),
         _page(16, 0, 1, 200, full("r") + " and more", slice_id=7),
+        # slice 8: recorded from offset 3 on, without offset 6; a page after a failed one
+        _page(17, 3, 1, 200, full("s", "t", "u"), slice_id=8),
+        _page(18, 9, 1, 200, full("v", "w", "x"), slice_id=8),
+        _page(19, 12, 1, 500, "<html>err</html>", slice_id=8),
+        _page(20, 15, 1, 200, full("y"), slice_id=8),
     ]
     pages = spark.createDataFrame(rows, API_PAGES_SCHEMA)
     dicts = [dict(zip(API_PAGES_SCHEMA.fieldNames(), r)) for r in rows]
@@ -103,8 +108,10 @@ def test_hand_made_pages(spark):
     assert (got[1].pages_landed, got[1].records_landed, got[1].complete) == (3, 6, True)
     assert (got[2].complete, got[2].stop_offset) == (False, 0)
     assert (got[4].failed_attempts, got[4].complete) == (3, False)
+    assert (got[8].pages_landed, got[8].records_landed, got[8].complete, got[8].stop_offset) == (2, 6, False, 12)
     reasons = {r.page_id: r.reason for r in api.quarantine_bad_pages(pages).collect()}
     assert reasons == {2: "retried", 8: "malformed_body", 9: "after_stop", 10: "missing_unique_key",
-                       11: "retried", 12: "retried", 13: "http_error", 16: "malformed_body"}
+                       11: "retried", 12: "retried", 13: "http_error", 16: "malformed_body",
+                       19: "http_error", 20: "after_stop"}
     lat = api.land_api_pages(pages).where("unique_key = 'p'").first().latitude
     assert lat == "38.50000"
