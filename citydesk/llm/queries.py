@@ -6,10 +6,13 @@ dataset per table) and returns one row per document unless it says otherwise.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citydesk.llm import bpe, exact_dedup, license_scan, line_dedup, minhash, packing, pii, token_files, toxicity
+from citydesk.llm import bpe, exact_dedup, inner_products, license_scan, line_dedup, minhash, packing, pii, resampling
+from citydesk.llm import token_files, toxicity, vector_codes
 from citydesk.llm import nearest as _nearest
 from citydesk.llm.tokens import tokenizer_text
 from citydesk.session import configure, scratch_path
@@ -81,3 +84,28 @@ def write_token_files(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share 85 % or more of their five-word shingles."""
     return minhash.near_duplicates(read(spark, source_dir, "documents"))
+
+
+def highest_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 highest integer inner products of every twentieth vector; one row per partner."""
+    vectors = read(spark, source_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return inner_products.highest_products(vectors, vectors.where("id % 20 = 0"))
+
+
+def resample_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the texts of ``benchmark``."""
+    docs, target = read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark")
+    return resampling.resample(docs, target).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def compress_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vectors as eight codes of 16 entries each, with what the coding loses, also by label."""
+    table = read(spark, source_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), "label")
+    books = vector_codes.learn_codebooks(table)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    encoded = table.withColumn("coded", vector_codes.vector_encoder(books)("vector")).where("coded IS NOT NULL AND id IS NOT NULL")
+    encoded = encoded.select("id", "label", F.lower(F.hex("coded.codes")).alias("code"), "coded.error").checkpoint()
+    losses = encoded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "same")
+    return encoded.join(losses, F.col("label").eqNullSafe(F.col("same"))).select(
+        F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
