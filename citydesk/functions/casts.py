@@ -11,26 +11,36 @@ from pyspark.sql import functions as F
 
 from citydesk.schema import FEED_TIMESTAMP_FORMAT
 
+#: How the feed writes timestamps and numbers.  Spark's casts accept more: fewer decimals of a
+#: second, edge spaces, hexadecimal numbers and type suffixes as in ``1.5d``.
+TIMESTAMP_TEXT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}\z"
+NUMBER_TEXT = r"^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\z"
+
 
 def _col(c):
     return F.col(c) if isinstance(c, str) else c
 
 
+def _written(c: Column, form: str, typed: Column) -> Column:
+    """The typed value of text in the given form; other text raises, NULL stays NULL."""
+    return F.when(c.isNull() | c.rlike(form), typed).otherwise(F.raise_error(F.concat(F.lit("unexpected text: '"), c, F.lit("'"))))
+
+
 def strict_double(c) -> Column:
-    """Text to double; NULL stays NULL, anything unparsable (the empty string too) raises."""
-    return _col(c).cast("double")
+    """Text to double; NULL stays NULL, anything that is no plain number (the empty string too) raises."""
+    return _written(_col(c), NUMBER_TEXT, _col(c).cast("double"))
 
 
-def strict_timestamp(c, fmt: str = FEED_TIMESTAMP_FORMAT) -> Column:
+def strict_timestamp(c) -> Column:
     """Feed text ``yyyy-MM-ddTHH:mm:ss.SSS`` to a UTC timestamp; anything else raises."""
-    return F.to_timestamp(_col(c), fmt)
+    return _written(_col(c), TIMESTAMP_TEXT, F.to_timestamp(_col(c), FEED_TIMESTAMP_FORMAT))
 
 
 def lenient_double(c) -> Column:
     """Like :func:`strict_double` but unparsable text becomes NULL."""
-    return _col(c).try_cast("double")
+    return F.when(_col(c).rlike(NUMBER_TEXT), _col(c).try_cast("double"))
 
 
-def lenient_timestamp(c, fmt: str = FEED_TIMESTAMP_FORMAT) -> Column:
+def lenient_timestamp(c) -> Column:
     """Like :func:`strict_timestamp` but unparsable text becomes NULL."""
-    return F.try_to_timestamp(_col(c), F.lit(fmt))
+    return F.when(_col(c).rlike(TIMESTAMP_TEXT), F.try_to_timestamp(_col(c), F.lit(FEED_TIMESTAMP_FORMAT)))

@@ -9,7 +9,7 @@ then 2 s; a page that still fails, or whose body is not a JSON array of
 objects, fails the task (and Spark's task retry tries the slice again).  A page
 shorter than ``page_size`` -- an empty one included -- ends a slice.
 
-JSON numbers keep their literal text, unknown fields are dropped and missing
+Numbers and nested values keep their literal text, unknown fields are dropped and missing
 fields are NULL.  Each page's rows are stamped with one ``_loaded_at``.
 
 The HTTP call is a *transport*: ``"module:function"`` naming a callable
@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import datetime as dt
 import importlib
-import json
 import time
 from collections.abc import Iterator
 
@@ -30,6 +29,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
 from citydesk.schema import RAW_SCHEMA, RAW_TEXT_COLUMNS
+from citydesk.sources.page_body import page_records
 
 FORMAT = "city_requests_api"
 ATTEMPTS = 3
@@ -60,23 +60,12 @@ def _load_transport(spec: str):
     return getattr(importlib.import_module(module), name)
 
 
-def _text(v):
-    if v is None or isinstance(v, str):
-        return v
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
-
-
-def decode_page(body: str) -> list[dict]:
-    """The objects of a page body; numbers keep their literal text."""
-    try:
-        value = json.loads(body, parse_float=str, parse_int=str)
-    except ValueError as err:
-        raise PageError(f"page body is not JSON: {body[:80]!r}") from err
-    if not isinstance(value, list) or not all(isinstance(o, dict) for o in value):
-        raise PageError("page body is not a JSON array of objects")
-    return value
+def decode_page(body: str) -> list[dict[str, str | None]]:
+    """The raw fields of a page's objects, as text."""
+    records = page_records(body)
+    if records is None:
+        raise PageError(f"page body is not a JSON array of objects: {body[:80]!r}")
+    return records
 
 
 class SlicePartition(InputPartition):
@@ -127,7 +116,7 @@ class _Reader(DataSourceReader):
             objects = decode_page(self._fetch(transport, params))
             stamp = dt.datetime.now(dt.timezone.utc)
             for o in objects:
-                yield tuple(_text(o.get(c)) for c in RAW_TEXT_COLUMNS) + (stamp,)
+                yield tuple(o[c] for c in RAW_TEXT_COLUMNS) + (stamp,)
             if len(objects) < size:
                 return
             offset += size

@@ -10,6 +10,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from citydesk.functions import date_key, hours_between, surrogate_key, weekend_flag
+from citydesk.functions.casts import lenient_double, lenient_timestamp, strict_double, strict_timestamp
 from citydesk.operators import guards
 from citydesk.operators.dedup import latest_per_key
 from citydesk.operators.intervals import sessionize, uncovered_gaps
@@ -165,3 +166,19 @@ def test_json_files_conform_to_the_raw_schema(spark, tmp_path):
     df = read_json_pages(spark, str(tmp_path))
     assert df.columns == RAW_TEXT_COLUMNS
     assert sorted((r.unique_key, r.latitude, r.status) for r in df.collect()) == [("1", "40.7", None), ("2", None, "Open")]
+
+
+@pytest.mark.parametrize("text", ["1.5d", "2f", "0x1p3", " 1.5", "1.5 ", "", "1,5", "1.5\n"])
+def test_only_plain_numbers_are_numbers(spark, text):
+    df = spark.createDataFrame([(text,), ("-1.50",), ("1e-3",), (None,)], "t string")
+    assert [r[0] for r in df.select(lenient_double("t")).collect()] == [None, -1.5, 0.001, None]
+    with pytest.raises(Exception, match="unexpected text"):
+        df.select(strict_double("t")).collect()
+
+
+@pytest.mark.parametrize("text", ["2026-03-01T10:59:00.0", "2026-03-01 10:59:00.000", "2026-03-01T10:59:00", "2026-03-01", "", "2026-03-01T10:59:00.0000"])
+def test_only_full_timestamps_are_timestamps(spark, text):
+    df = spark.createDataFrame([(text,), ("2026-03-01T10:59:00.120",), ("2026-02-30T10:59:00.120",)], "t string")
+    assert [r[0] is None for r in df.select(lenient_timestamp("t")).collect()] == [True, False, True]
+    with pytest.raises(Exception, match="unexpected text"):
+        df.where("t NOT LIKE '2026-02-30%'").select(strict_timestamp("t")).collect()

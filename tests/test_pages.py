@@ -12,6 +12,7 @@ import pytest
 from citydesk import jobs
 from citydesk.schema import API_PAGES_SCHEMA
 from citydesk.sources import api_pages as api
+from citydesk.sources.page_body import page_records
 from tests import pages_brute_force as ref
 from tests.compare import rows_of, spark_rows
 
@@ -115,3 +116,30 @@ def test_hand_made_pages(spark):
                        19: "http_error", 20: "after_stop"}
     lat = api.land_api_pages(pages).where("unique_key = 'p'").first().latitude
     assert lat == "38.50000"
+
+
+@pytest.mark.parametrize(
+    "body, latitude",
+    [
+        ('[{"latitude":1.50}]', "1.50"),
+        ('[{"latitude":-1e-3, "unique_key":"a"}]', "-1e-3"),
+        ('[ {"x":[{"latitude":2}],"latitude": {"latitude":1.50, "b" : "\\u00e9 }]\\"" } } ]', '{"latitude":1.50, "b" : "\\u00e9 }]\\"" }'),
+        ('\n[{"latitude":[ 1.0,\n2 ] , "y":{}},{"latitude":"z"}]\t', "[ 1.0,\n2 ]"),
+        ('[{"latitude":true,"Latitude":"b"}]', "true"),
+        ('[{"latitude":"a\\n\\"b\\" é\\u00e9"}]', 'a\n"b" éé'),
+        ('[{"latitude":"a","latitude":null}]', None),
+        ('[{"latitude":"\\ud800"}]', "?"),
+    ],
+)
+def test_values_keep_their_text(body, latitude):
+    # made-up bodies
+    assert page_records(body)[0]["latitude"] == latitude
+
+
+@pytest.mark.parametrize(
+    "body",
+    [None, "", "{}", "[1]", "[{}", "[{}] x ]", "[{}][{}]", "[{},]", "[{'a':1}]", '[{"city":NaN}]', "[null]", "[" * 100_000, '[{"city":01}]'],
+)
+def test_bodies_that_are_no_array_of_objects(body):
+    # made-up bodies
+    assert page_records(body) is None
