@@ -22,6 +22,7 @@ from citydesk.plans import refresh as _refresh
 from citydesk.plans.categories import complaint_category as _complaint_category
 from citydesk.session import configure, scratch_path, work_root
 from citydesk.sources import api_pages as _api
+from citydesk.sources import recorded_api as _recorded
 from citydesk.sources.store import TableStore
 from citydesk.sources.tables import read_api_pages, read_raw, read_table, table_path
 from citydesk.streaming.keyed import RawLoadState
@@ -224,6 +225,7 @@ def stale_open_requests(spark: SparkSession, source_dir: str, days: int = 30) ->
 #: Defaults of the parameterised reports.
 DEFAULT_AS_OF = _dt.datetime(2026, 9, 1, 0, 0, tzinfo=_dt.timezone.utc)
 DEFAULT_MAX_AGE_HOURS = 26.0
+DEFAULT_SINCE = _dt.date(2026, 8, 1)
 #: Service-area box of the feed's city.
 DEFAULT_AREA = {"min_lat": 38.4, "max_lat": 38.7, "min_lon": -77.9, "max_lon": -77.5}
 
@@ -384,6 +386,18 @@ def backfill_raw_load(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def paged_api_read(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows read from the recorded request API, slice by slice, with retries."""
+    configure(spark)
+    return _recorded.paged_api_read(read_table(spark, source_dir, "api_responses"))
+
+
+def api_raw_load(spark: SparkSession, source_dir: str, since: _dt.date = DEFAULT_SINCE) -> DataFrame:
+    """The raw table after loading all requests created since a date from the recorded API."""
+    responses = read_table(spark, source_dir, "api_responses")
+    return _ingest.api_raw_load(spark, _raw(spark, source_dir), responses, f"{scratch_path(spark, 'api-load')}/raw", since)
+
+
 def data_tests_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _star(spark, source_dir, materialize=True)
     return _suite.data_tests_suite(s.tables())
@@ -459,6 +473,14 @@ def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def daily_refresh_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each pending run of the daily job landed, built and failed."""
+    return _refresh.daily_refresh_report(
+        spark, _raw(spark, source_dir), _pages(spark, source_dir), _runs(spark, source_dir),
+        scratch_path(spark, "daily-report"),
+    )
+
+
 def incremental_fact_refresh(spark: SparkSession, source_dir: str, run_id: int | None = None) -> DataFrame:
     configure(spark)
     runs = _runs(spark, source_dir)

@@ -110,203 +110,3 @@ def list_dirs(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
         for s in fs.listStatus(p)
         if s.isDirectory() and s.getPath().getName().startswith(prefix)
     )
-
-
-class BatchedTable:
-    """An append-only table made of a base location plus idempotent batches.
-
-    Each batch (for example one loader run) is a small versioned table of its
-    own under ``<root>/batch=<id>``: writing a batch again publishes a new
-    version in its place, so a replayed batch never adds its rows twice and a
-    failed rewrite never hides the previous one.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
-        self.spark = spark
-        self.store = TableStore(spark, root)
-        self.base = base
-
-    def write_batch(self, batch_id: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        name = f"batch={batch_id}"
-        path = self.store.write_version(name, df, partition_by)
-        self.store.publish(name, path)
-        return self.store.read_version(path)
-
-    def batch_paths(self) -> list[str]:
-        names = list_dirs(self.spark, self.store.root, "batch=")
-        return [p for p in (self.store.current_path(n) for n in names) if p]
-
-    def read(self, columns: list[str]) -> DataFrame | None:
-        """Base plus every published batch, restricted to ``columns``."""
-        parts = [] if self.base is None else [self.base.select(*columns)]
-        paths = self.batch_paths()
-        if paths:
-            parts.append(self.spark.read.parquet(*paths).select(*columns))
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-
-class BucketedTable:
-    """A keyed table split into hash buckets, updated a bucket at a time.
-
-    Rows live in ``N`` buckets by a hash of the key.  A merge rewrites only the
-    buckets the incoming rows touch: the touched buckets' current rows and the new
-    rows are combined by a caller-supplied DataFrame function (for example "keep
-    the winner per key"), written as a new version, and a new manifest mapping
-    every bucket to its current folder is published.  Merging the same rows again
-    rewrites the same buckets with the same content, so replays are harmless;
-    a merge that fails before publishing leaves the table as it was.
-    """
-
-    BUCKET = "__bucket"
-
-    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64, block: int | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.key = key
-        self.buckets = buckets
-        self.block = block
-
-    def bucket_of(self, df: DataFrame) -> DataFrame:
-        """Tag rows with their bucket.
-
-        With ``block`` set, numeric keys fall in ranges of ``block`` consecutive
-        values, so keys issued close together (a day's new requests) share a few
-        buckets and a run rewrites little; other keys are hashed into ``buckets``
-        negative buckets.  Without it every key is hashed.
-        """
-        from pyspark.sql import functions as F
-
-        hashed = (F.lit(-1) - F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets))).cast("long")
-        if self.block is None:
-            return df.withColumn(self.BUCKET, -hashed - 1)
-        numeric = F.col(self.key).try_cast("long")
-        ranged = F.when(numeric >= 0, F.floor(numeric / F.lit(self.block)).cast("long"))
-        return df.withColumn(self.BUCKET, F.coalesce(ranged, hashed))
-
-    def manifest(self) -> dict[int, str]:
-        import json
-
-        pointer = read_text(self.spark, f"{self.root}/{POINTER}")
-        if pointer is None:
-            return {}
-        return {int(k): v for k, v in json.loads(read_text(self.spark, pointer)).items()}
-
-    def read(self, schema=None) -> DataFrame | None:
-        """All current rows (without the bucket column), or None when empty."""
-        paths = sorted(set(self.manifest().values()))
-        if not paths:
-            return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(*paths)
-
-    def merge(self, rows: DataFrame, combine) -> None:
-        """Merge ``rows`` into the table through ``combine(old_and_new) -> rows``."""
-        import json
-
-        from pyspark.sql import functions as F
-
-        tagged = self.bucket_of(rows)
-        touched = sorted(r[0] for r in tagged.select(self.BUCKET).distinct().collect())
-        if not touched:
-            return
-        current = self.manifest()
-        old_paths = sorted({current[b] for b in touched if b in current})
-        cols = rows.columns
-        parts = tagged
-        if old_paths:
-            old = self.spark.read.schema(rows.schema).parquet(*old_paths).select(*cols)
-            parts = self.bucket_of(old).unionByName(tagged)
-        # a bucket folder holds exactly one bucket, so old rows of other buckets never mix in
-        merged = combine(parts.where(F.col(self.BUCKET).isin(touched)))
-        if self.BUCKET not in merged.columns:
-            merged = self.bucket_of(merged)
-        version = f"{self.root}/v={uuid.uuid4().hex[:16]}"
-        merged.repartition(self.BUCKET).write.mode("errorifexists").partitionBy(self.BUCKET).parquet(version)
-        for b in touched:
-            current[b] = f"{version}/{self.BUCKET}={b}"
-        manifest_path = f"{self.root}/_manifest-{uuid.uuid4().hex[:16]}.json"
-        write_text(self.spark, manifest_path, json.dumps({str(k): v for k, v in sorted(current.items())}))
-        write_text(self.spark, f"{self.root}/{POINTER}", manifest_path)
-
-
-    def update(self, keys: DataFrame, fn, schema) -> None:
-        """Rewrite the buckets holding ``keys`` with ``fn(current rows of those buckets)``."""
-        import json
-
-        from pyspark.sql import functions as F
-
-        touched = sorted(r[0] for r in self.bucket_of(keys.select(self.key)).select(self.BUCKET).distinct().collect())
-        if not touched:
-            return
-        current = self.manifest()
-        old_paths = sorted({current[b] for b in touched if b in current})
-        if old_paths:
-            old = self.spark.read.schema(schema).parquet(*old_paths)
-        else:
-            old = self.spark.createDataFrame([], schema)
-        new = self.bucket_of(fn(old)).where(F.col(self.BUCKET).isin(touched))
-        version = f"{self.root}/v={uuid.uuid4().hex[:16]}"
-        new.repartition(self.BUCKET).write.mode("errorifexists").partitionBy(self.BUCKET).parquet(version)
-        written = set(list_dirs(self.spark, version, f"{self.BUCKET}="))
-        for b in touched:
-            if f"{self.BUCKET}={b}" in written:
-                current[b] = f"{version}/{self.BUCKET}={b}"
-            else:
-                current.pop(b, None)
-        manifest_path = f"{self.root}/_manifest-{uuid.uuid4().hex[:16]}.json"
-        write_text(self.spark, manifest_path, json.dumps({str(k): v for k, v in sorted(current.items())}))
-        write_text(self.spark, f"{self.root}/{POINTER}", manifest_path)
-
-
-class SlicedTable:
-    """A table made of independently replaceable slices (for example one per
-    (run, feed slice)).  ``replace`` writes the new content of some slices in one
-    version folder and publishes a manifest pointing each slice at its newest
-    folder; slices not named keep their current folder."""
-
-    SLICE = "__slice"
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def manifest(self) -> dict[str, str]:
-        import json
-
-        pointer = read_text(self.spark, f"{self.root}/{POINTER}")
-        return {} if pointer is None else json.loads(read_text(self.spark, pointer))
-
-    def replace(self, rows: DataFrame, slice_col, slices: list[str]) -> None:
-        """Make ``rows`` (tagged by the text column expression ``slice_col``) the whole
-        content of ``slices``; a named slice without rows becomes empty."""
-        import json
-
-        version = f"{self.root}/v={uuid.uuid4().hex[:16]}"
-        tagged = rows.withColumn(self.SLICE, slice_col)
-        # one writer per slice: a slice becomes a few files, not one per task
-        tagged.repartition(self.SLICE).write.mode("errorifexists").partitionBy(self.SLICE).parquet(version)
-        written = set(list_dirs(self.spark, version, f"{self.SLICE}="))
-        current = self.manifest()
-        for s in slices:
-            folder = f"{self.SLICE}={s}"
-            if folder in written:
-                current[s] = f"{version}/{folder}"
-            else:
-                current.pop(s, None)
-        manifest_path = f"{self.root}/_manifest-{uuid.uuid4().hex[:16]}.json"
-        write_text(self.spark, manifest_path, json.dumps(dict(sorted(current.items()))))
-        write_text(self.spark, f"{self.root}/{POINTER}", manifest_path)
-
-    def read(self, schema) -> DataFrame:
-        paths = sorted(set(self.manifest().values()))
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-

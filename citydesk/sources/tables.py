@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from citydesk.schema import API_PAGES_SCHEMA, LOADED_AT, RAW_SCHEMA
 
-LOAD_DATE = "_load_date"
+#: The raw table is partitioned by the UTC date of ``_loaded_at``.
+LOAD_DATE = T.StructField("_load_date", T.DateType())
+
+
+def with_load_date(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(LOAD_DATE.name, F.to_date(LOADED_AT))
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -35,37 +41,3 @@ def read_raw(spark: SparkSession, source_dir: str) -> DataFrame:
 def read_api_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw HTTP responses of the request API."""
     return spark.read.schema(API_PAGES_SCHEMA).parquet(table_path(source_dir, "api_pages"))
-
-
-def append_raw(df: DataFrame, target: str) -> None:
-    """Append rows to the raw table, partitioned by the UTC date of ``_loaded_at``.
-
-    Never deduplicates: appending the same rows twice stores them twice.  Use
-    :func:`overwrite_raw_batch` where a batch may be replayed.
-    """
-    df.withColumn(LOAD_DATE, F.to_date(LOADED_AT)).write.mode("append").partitionBy(LOAD_DATE).parquet(target)
-
-
-def overwrite_raw_batch(df: DataFrame, target: str, batch_id: str) -> None:
-    """Write one idempotent batch of raw rows: the batch owns the folder
-    ``batch=<batch_id>`` and rewriting it replaces exactly its own rows."""
-    (
-        df.withColumn(LOAD_DATE, F.to_date(LOADED_AT))
-        .write.mode("overwrite")
-        .partitionBy(LOAD_DATE)
-        .parquet(f"{target.rstrip('/')}/batch={batch_id}")
-    )
-
-
-def materialize_table(df: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
-    """Replace a table in full."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-
-
-def materialize_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish a DataFrame as a temporary view, evaluated on each read."""
-    df.createOrReplaceTempView(name)
-    return df
