@@ -18,8 +18,10 @@ from citydesk.plans import checks as _suite
 from citydesk.plans import history as _history
 from citydesk.plans import ingest as _ingest
 from citydesk.plans import kpis, staging, star
+from citydesk.plans import reconcile as _reconcile
 from citydesk.plans import refresh as _refresh
 from citydesk.plans.categories import complaint_category as _complaint_category
+from citydesk.plans.incidents import incident_clusters as _incident_clusters
 from citydesk.session import configure, scratch_path, work_root
 from citydesk.sources import api_pages as _api
 from citydesk.sources import recorded_api as _recorded
@@ -46,8 +48,9 @@ def _star(spark: SparkSession, source_dir: str, null_safe: bool = False, materia
     return star.build_star(spark, stg, null_safe=null_safe)
 
 
-def _view(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _star(spark, source_dir, materialize=True).dashboard()
+def _requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact's requests with their attributes, for the figures on them."""
+    return star.request_view(_staging(spark, source_dir))
 
 
 # -- staging and the star ---------------------------------------------------------------
@@ -112,7 +115,12 @@ def fact_request_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dashboard_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _view(spark, source_dir)
+    """The dashboard's table, written and published in a fresh folder."""
+    store = TableStore(spark, scratch_path(spark, "dashboard"))
+    work_root(spark)
+    view = star.dashboard_view(_staging(spark, source_dir).checkpoint())
+    store.publish("dashboard_view", store.write_version("dashboard_view", view))
+    return store.read("dashboard_view")
 
 
 def complaint_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -124,51 +132,55 @@ def complaint_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_resolution_by_borough(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.kpi_resolution_by_borough(_view(spark, source_dir))
+    return kpis.kpi_resolution_by_borough(_requests(spark, source_dir))
 
 
 def kpi_daily_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.kpi_daily_volume(_view(spark, source_dir))
+    return kpis.kpi_daily_volume(_requests(spark, source_dir))
 
 
 def kpi_top_complaints(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
-    return kpis.kpi_top_complaints(_view(spark, source_dir), k)
+    return kpis.kpi_top_complaints(_requests(spark, source_dir), k)
 
 
 def kpi_top_complaints_by_agency(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
-    return kpis.kpi_top_complaints_by_agency(_view(spark, source_dir), k)
+    return kpis.kpi_top_complaints_by_agency(_requests(spark, source_dir), k)
 
 
 def kpi_open_vs_resolved(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.kpi_open_vs_resolved(_view(spark, source_dir))
+    return kpis.kpi_open_vs_resolved(_requests(spark, source_dir))
 
 
 def kpi_scorecards(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.kpi_scorecards(_view(spark, source_dir))
+    return kpis.kpi_scorecards(_requests(spark, source_dir))
 
 
 def kpi_map_points(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.kpi_map_points(_view(spark, source_dir))
+    return kpis.kpi_map_points(_staging(spark, source_dir))
+
+
+def kpi_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.kpi_subtotals(_staging(spark, source_dir))
 
 
 def kpi_monthly_volume_by_agency(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.kpi_monthly_volume_by_agency(_view(spark, source_dir))
+    return kpis.kpi_monthly_volume_by_agency(_requests(spark, source_dir))
 
 
 def weekend_weekday_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.weekend_weekday_resolution(_view(spark, source_dir))
+    return kpis.weekend_weekday_resolution(_requests(spark, source_dir))
 
 
 def kpi_resolution_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.kpi_resolution_by_category(_view(spark, source_dir), read_table(spark, source_dir, "complaint_categories"))
+    return kpis.kpi_resolution_by_category(_requests(spark, source_dir), read_table(spark, source_dir, "complaint_categories"))
 
 
 def rolling_7day_volume_by_borough(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.rolling_7day_volume_by_borough(_view(spark, source_dir))
+    return kpis.rolling_7day_volume_by_borough(_requests(spark, source_dir))
 
 
 def volume_anomaly_days(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.volume_anomaly_days(_view(spark, source_dir))
+    return kpis.volume_anomaly_days(_requests(spark, source_dir))
 
 
 # -- status history -----------------------------------------------------------------------
@@ -282,6 +294,10 @@ def duplicate_complaint_suspects(spark: SparkSession, source_dir: str) -> DataFr
     return _analytics.duplicate_complaint_suspects(_staging(spark, source_dir))
 
 
+def incident_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _incident_clusters(_staging(spark, source_dir))
+
+
 def repeat_address_hotspots(spark: SparkSession, source_dir: str, min_requests: int = 20) -> DataFrame:
     return _analytics.repeat_address_hotspots(_staging(spark, source_dir), min_requests)
 
@@ -328,7 +344,7 @@ def approx_distinct_addresses_by_borough(spark: SparkSession, source_dir: str) -
 
 
 def approx_resolution_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _analytics.approx_resolution_quantiles(_view(spark, source_dir))
+    return _analytics.approx_resolution_quantiles(_requests(spark, source_dir))
 
 
 def approx_top_addresses(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
@@ -398,6 +414,28 @@ def api_raw_load(spark: SparkSession, source_dir: str, since: _dt.date = DEFAULT
     return _ingest.api_raw_load(spark, _raw(spark, source_dir), responses, f"{scratch_path(spark, 'api-load')}/raw", since)
 
 
+def raw_batch_inventory(spark: SparkSession, source_dir: str, replays: list[int] | None = None) -> DataFrame:
+    """The batches of the raw table after landing all pending runs, and some of them twice."""
+    return _ingest.raw_batch_inventory(
+        spark, _raw(spark, source_dir), _pages(spark, source_dir), _runs(spark, source_dir),
+        f"{scratch_path(spark, 'inventory')}/raw", replays,
+    )
+
+
+def api_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requests that the recorded API and the warehouse disagree on."""
+    raw, responses = _raw(spark, source_dir), read_table(spark, source_dir, "api_responses")
+    landed = _api.land_api_pages(_pages(spark, source_dir)).drop("page_id")
+    return _reconcile.api_reconciliation(_recorded.paged_api_read(responses), raw.unionByName(landed), responses)
+
+
+def star_build_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How landing all pending runs would change each model."""
+    pages = _ingest.pages_of_runs(_pages(spark, source_dir), _ingest.pending_run_ids(_runs(spark, source_dir)))
+    store = TableStore(spark, scratch_path(spark, "build-diff"))
+    return _reconcile.star_build_diff(spark, _raw(spark, source_dir), _api.land_api_pages(pages), store)
+
+
 def data_tests_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _star(spark, source_dir, materialize=True)
     return _suite.data_tests_suite(s.tables())
@@ -499,4 +537,4 @@ def resolution_time_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def weekly_volume_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _models.weekly_volume_forecast(_view(spark, source_dir), read_table(spark, source_dir, "complaint_categories"))
+    return _models.weekly_volume_forecast(_requests(spark, source_dir), read_table(spark, source_dir, "complaint_categories"))

@@ -229,7 +229,7 @@ def approx_distinct_addresses_by_borough(stg: DataFrame, rsd: float = 0.01) -> D
 def approx_resolution_quantiles(view: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentiles of resolution hours per complaint
     type (rank error at most ``1/accuracy`` of the count), with exact counts."""
-    rows = view.select(KEY, "complaint_type", "resolution_time_hours").distinct().where(
+    rows = view.where(
         F.col("resolution_time_hours").isNotNull()
     )
     q = F.percentile_approx("resolution_time_hours", [0.5, 0.9, 0.99], accuracy)

@@ -1,10 +1,8 @@
-"""Dashboard figures over the pre-joined dashboard view.
+"""Dashboard figures over requests as the fact holds them.
 
-The view can hold a request more than once (a code with two agency names, or two
-dimension rows sharing a hashed key), so every figure first reduces the view to
-distinct (request, attributes-of-the-figure) rows and then aggregates: each
-``unique_key`` counts once per group.  Both steps are hash aggregates with
-map-side partial aggregation, so the shuffles carry reduced data.
+The input, :func:`citydesk.plans.star.request_view`, has one row per request of the fact with its
+date, agency, complaint-type and location attributes, so every figure is one aggregate over one
+scan, with map-side partial aggregation.
 """
 
 from __future__ import annotations
@@ -12,17 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citydesk.schema import KEY
-from citydesk.plans.star import STAR_CTES_SQL
+from citydesk.functions import hours_between
+from citydesk.operators.dedup import nan_as_null
+from citydesk.plans.staging import STAGING_CTES_SQL
+from citydesk.plans.star import LOCATION_COLS, STAR_CTES_SQL, in_fact
 
 HOURS = "resolution_time_hours"
 
 
-def per_request(view: DataFrame, *cols: str) -> DataFrame:
-    """Distinct (unique_key, cols...) rows of the view."""
-    return view.select(KEY, *cols).distinct()
-
-
 def _resolution_aggs():
     return [
         F.count(F.lit(1)).alias("requests"),
@@ -33,12 +28,12 @@ def _resolution_aggs():
 
 def kpi_daily_volume(view: DataFrame) -> DataFrame:
     """Requests per creation day; days without requests are absent."""
-    return per_request(view, "full_date").groupBy("full_date").agg(F.count(F.lit(1)).alias("requests"))
+    return view.groupBy("full_date").agg(F.count(F.lit(1)).alias("requests"))
 
 
 def kpi_top_complaints(view: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent complaint types, ties by type ascending."""
-    counts = per_request(view, "complaint_type").groupBy("complaint_type").agg(F.count(F.lit(1)).alias("requests"))
+    counts = view.groupBy("complaint_type").agg(F.count(F.lit(1)).alias("requests"))
     order = [F.col("requests").desc(), F.col("complaint_type").asc_nulls_last()]
     top = counts.orderBy(*order).limit(k)  # top-k: each task keeps k rows
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "complaint_type", "requests")
@@ -46,11 +41,7 @@ def kpi_top_complaints(view: DataFrame, k: int = 10) -> DataFrame:
 
 def kpi_top_complaints_by_agency(view: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most frequent complaint types within each agency code."""
-    counts = (
-        per_request(view, "agency", "complaint_type")
-        .groupBy("agency", "complaint_type")
-        .agg(F.count(F.lit(1)).alias("requests"))
-    )
+    counts = view.groupBy("agency", "complaint_type").agg(F.count(F.lit(1)).alias("requests"))
     w = Window.partitionBy("agency").orderBy(F.col("requests").desc(), F.col("complaint_type").asc_nulls_last())
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("agency", "rank", "complaint_type", "requests")
@@ -59,8 +50,7 @@ def kpi_top_complaints_by_agency(view: DataFrame, k: int = 3) -> DataFrame:
 def kpi_resolution_by_borough(view: DataFrame) -> DataFrame:
     """Requests, resolved requests, summed and mean resolution hours per borough.
     Open requests are left out of the mean; negative hours count."""
-    rows = per_request(view, "borough", "is_resolved", HOURS)
-    return rows.groupBy("borough").agg(
+    return view.groupBy("borough").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("is_resolved")).cast("long").alias("resolved"),
         F.sum(HOURS).cast("long").alias("sum_hours"),
@@ -70,53 +60,37 @@ def kpi_resolution_by_borough(view: DataFrame) -> DataFrame:
 
 def kpi_open_vs_resolved(view: DataFrame) -> DataFrame:
     """Requests per ``is_resolved`` value."""
-    return per_request(view, "is_resolved").groupBy("is_resolved").agg(F.count(F.lit(1)).alias("requests"))
+    return view.groupBy("is_resolved").agg(F.count(F.lit(1)).alias("requests"))
 
 
 def kpi_scorecards(view: DataFrame) -> DataFrame:
-    """One row: total requests, mean resolution hours, number of agency codes.
-
-    Requests and agency codes are reduced separately, then tagged and unioned
-    so one aggregate computes all three figures.
-    """
-    keys = per_request(view, HOURS).select(F.lit(True).alias("__is_request"), HOURS, F.lit(None).cast("string").alias("agency"))
-    agencies = view.select("agency").distinct().select(
-        F.lit(False).alias("__is_request"), F.lit(None).cast("long").alias(HOURS), "agency"
-    )
-    both = keys.unionByName(agencies)
-    return both.agg(
-        F.count_if(F.col("__is_request")).cast("long").alias("total_requests"),
-        F.avg(HOURS).alias("mean_hours"),
-        F.count("agency").cast("long").alias("agencies"),
+    """One row: total requests, mean resolution hours, number of agency codes."""
+    return view.agg(
+        F.count(F.lit(1)).alias("total_requests"), F.avg(HOURS).alias("mean_hours"), F.count_distinct("agency").alias("agencies")
     )
 
 
-def kpi_map_points(view: DataFrame) -> DataFrame:
+def kpi_map_points(stg: DataFrame) -> DataFrame:
     """Requests per (latitude, longitude) of the location dimension; NULL or NaN
-    coordinates are left out."""
-    ok = (
-        F.col("latitude").isNotNull()
-        & F.col("longitude").isNotNull()
-        & ~F.isnan("latitude")
-        & ~F.isnan("longitude")
-    )
-    return (
-        per_request(view.where(ok), "latitude", "longitude")
-        .groupBy("latitude", "longitude")
-        .agg(F.count(F.lit(1)).alias("requests"))
-    )
+    coordinates are left out.
+
+    A location's coordinates are those of its northernmost request in staging, so
+    one aggregate gives both them and its number of requests in the fact.
+    """
+    place = F.max(F.struct(nan_as_null("latitude").alias("latitude"), "longitude"))
+    locations = stg.groupBy(*LOCATION_COLS).agg(place.alias("place"), F.count_if(in_fact()).alias("requests"))
+    points = locations.select("place.*", "requests").where("latitude IS NOT NULL AND NOT isnan(longitude) AND requests > 0")
+    return points.groupBy("latitude", "longitude").agg(F.sum("requests").alias("requests"))
 
 
 def kpi_monthly_volume_by_agency(view: DataFrame) -> DataFrame:
     """Requests, resolved requests and mean hours per (year, month, agency code)."""
-    rows = per_request(view, "year", "month", "agency", "is_resolved", HOURS)
-    return rows.groupBy("year", "month", "agency").agg(*_resolution_aggs())
+    return view.groupBy("year", "month", "agency").agg(*_resolution_aggs())
 
 
 def weekend_weekday_resolution(view: DataFrame) -> DataFrame:
     """Requests, resolved requests and mean hours for weekend and weekday creation days."""
-    rows = per_request(view, "is_weekend", "is_resolved", HOURS)
-    return rows.groupBy("is_weekend").agg(*_resolution_aggs())
+    return view.groupBy("is_weekend").agg(*_resolution_aggs())
 
 
 def kpi_resolution_by_category(view: DataFrame, categories: DataFrame) -> DataFrame:
@@ -124,29 +98,24 @@ def kpi_resolution_by_category(view: DataFrame, categories: DataFrame) -> DataFr
     unmapped complaint types fall in 'Other'."""
     from citydesk.plans.categories import categorize
 
-    rows = per_request(view, "borough", "complaint_type", "is_resolved", HOURS)
-    return categorize(rows, categories).groupBy("borough", "category").agg(*_resolution_aggs())
+    return categorize(view, categories).groupBy("borough", "category").agg(*_resolution_aggs())
 
 
 def daily_counts(view: DataFrame, group: str) -> DataFrame:
     """Requests per (group, creation day) of the view, each request once."""
-    return (
-        per_request(view, group, "full_date")
-        .groupBy(group, F.col("full_date").alias("day"))
-        .agg(F.count(F.lit(1)).alias("requests"))
-    )
+    return view.groupBy(group, F.col("full_date").alias("day")).agg(F.count(F.lit(1)).alias("requests"))
 
 
 def fill_days(counts: DataFrame, group: str) -> DataFrame:
     """Add a zero row for every day between each group's first and last day.
 
-    The day range of a group is generated from its bounds with ``sequence``; it is
-    bounded by the calendar span, whatever the data volume.
+    A counted day is followed by those without requests up to the next counted
+    one; their number is bounded by the calendar span, whatever the data volume.
     """
-    bounds = counts.groupBy(group).agg(F.min("day").alias("__first"), F.max("day").alias("__last"))
-    days = bounds.select(group, F.explode(F.sequence("__first", "__last")).alias("day"))
-    filled = days.join(counts, [group, "day"], "left")
-    return filled.select(group, "day", F.coalesce(F.col("requests"), F.lit(0)).cast("long").alias("requests"))
+    after = F.lead("day").over(Window.partitionBy(group).orderBy("day"))
+    last = counts.withColumn("last", F.coalesce(F.date_sub(after, 1), "day"))
+    spread = last.select(group, F.posexplode(F.sequence("day", "last")).alias("at", "day"), "requests")
+    return spread.select(group, "day", F.when(F.col("at") == 0, F.col("requests")).otherwise(0).alias("requests"))
 
 
 def rolling_7day_volume_by_borough(view: DataFrame) -> DataFrame:
@@ -180,6 +149,27 @@ def volume_anomaly_days(view: DataFrame, window_days: int = 28, sigmas: float =
     return flagged.select("complaint_type", "day", "requests", "baseline_mean", "baseline_stddev")
 
 
+def kpi_subtotals(stg: DataFrame) -> DataFrame:
+    """Volume and resolution figures per borough and agency, per borough, per agency and in total.
+
+    A NULL borough or agency is a group of its own; ``level`` tells it from a column that the row
+    sums over.  Requests are first counted per borough and agency, so that only those few rows
+    take part in the subtotals.
+    """
+    hours = hours_between("created_at", "closed_at")
+    pairs = stg.groupBy("borough", "agency").agg(
+        F.count(F.lit(1)).alias("n"), F.count("closed_at").alias("closed"), F.sum(hours).alias("hours"), F.count(hours).alias("timed")
+    )
+    levels = F.element_at(F.array(*map(F.lit, ["borough_agency", "borough", "agency", "total"])), (F.grouping_id() + 1).cast("int"))
+    return pairs.cube("borough", "agency").agg(
+        levels.alias("level"),
+        F.sum("n").alias("requests"),
+        F.sum("closed").alias("resolved"),
+        F.coalesce(F.sum("hours"), F.lit(0)).cast("long").alias("sum_hours"),
+        F.try_divide(F.sum("hours"), F.sum("timed")).alias("mean_hours"),
+    ).select("level", "borough", "agency", "requests", "resolved", "sum_hours", "mean_hours")
+
+
 # -- independent SQL (DuckDB) ------------------------------------------------------------------
 
 
@@ -267,3 +257,13 @@ scored AS (
   FROM filled)
 SELECT complaint_type, day, requests, baseline_mean, baseline_stddev FROM scored
 WHERE idx > 28 AND requests > baseline_mean + 3 * baseline_stddev AND requests >= 5"""
+
+KPI_SUBTOTALS_SQL = STAGING_CTES_SQL + """
+, timed AS (
+  SELECT borough, agency, closed_at,
+    CAST(trunc((epoch_us(closed_at) - epoch_us(created_at)) / 3600000000) AS BIGINT) AS hours
+  FROM stg)
+SELECT CASE grouping(borough, agency) WHEN 0 THEN 'borough_agency' WHEN 1 THEN 'borough' WHEN 2 THEN 'agency' ELSE 'total' END AS level,
+  borough, agency, count(*) AS requests, count(closed_at) AS resolved,
+  CAST(coalesce(sum(hours), 0) AS BIGINT) AS sum_hours, avg(hours) AS mean_hours
+FROM timed GROUP BY GROUPING SETS ((borough, agency), (borough), (agency), ())"""

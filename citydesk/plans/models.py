@@ -120,7 +120,7 @@ def weekly_volume_forecast(
     Each week counts ``fading`` times as much as the one after it.  Weeks without
     requests count as 0, from the first training week of any category.
     """
-    per_request = categorize(view.select(KEY, "complaint_type", "full_date").distinct(), categories)
+    per_request = categorize(view.select("complaint_type", "full_date"), categories)
     weeks = per_request.groupBy(
         "category", F.date_trunc("week", F.col("full_date")).cast("date").alias("week_start")
     ).agg(F.count(F.lit(1)).alias("requests"))

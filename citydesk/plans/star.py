@@ -17,8 +17,10 @@ example ones edited by hand) always joins.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citydesk.functions import (
@@ -193,23 +195,53 @@ def fact_dropped_requests(
     return df.select(KEY, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def dashboard_view(
-    fact: DataFrame,
-    dates: DataFrame,
-    agency: DataFrame,
-    complaint_type: DataFrame,
-    location: DataFrame,
-) -> DataFrame:
-    """The fact flattened with its dimensions, matched on surrogate keys; a key
-    carried by two dimension rows yields one row for each."""
-    df = (
-        fact.join(dates.select("date_key", "full_date", "year", "month", "month_name", "day_of_week", "is_weekend"), "date_key")
-        .join(agency.select("agency_key", "agency", "agency_name"), "agency_key")
-        .join(complaint_type.select("complaint_type_key", "complaint_type", "descriptor"), "complaint_type_key")
-        .join(location.select("location_key", "borough", "incident_zip", "incident_address", "city", "latitude", "longitude"), "location_key")
+def in_fact(calendar: tuple[str, str] = (CALENDAR_START, CALENDAR_END)) -> Column:
+    """Whether a staging request is in the fact built from the same staging: every lookup column
+    is set and the creation date is on the calendar."""
+    start, end = (F.lit(day).cast("date") for day in calendar)
+    created = F.to_date("created_at")
+    on_calendar = F.coalesce((created >= start) & (created < end), F.lit(False))
+    return reduce(and_, (F.col(c).isNotNull() for c in [*AGENCY_COLS, *COMPLAINT_COLS, *LOCATION_COLS]), on_calendar)
+
+
+def request_view(stg: DataFrame) -> DataFrame:
+    """The fact's requests, each once, with the attributes that staging has for them.
+
+    It equals the fact joined with its date, agency, complaint-type and location dimensions, for
+    all columns that are part of a dimension's key.  (Where two members share a hashed key, which
+    ``surrogate_key_collisions`` reports, the joined form would show a request under both.)
+    """
+    day = F.to_date("created_at")
+    parts, names = date_parts(day), date_names(day)
+    return stg.where(in_fact()).select(
+        KEY,
+        day.alias("full_date"),
+        parts["year"].alias("year"),
+        parts["month"].alias("month"),
+        names["month_name"].alias("month_name"),
+        names["day_of_week"].alias("day_of_week"),
+        weekend_flag(day).alias("is_weekend"),
+        "agency",
+        *COMPLAINT_COLS,
+        *LOCATION_COLS,
+        hours_between("created_at", "closed_at").alias("resolution_time_hours"),
+        F.col("closed_at").isNotNull().alias("is_resolved"),
     )
-    return df.select(
-        "service_request_key",
+
+
+def dashboard_view(stg: DataFrame) -> DataFrame:
+    """The fact flattened with its dimensions.
+
+    Only agency names and each location's city and coordinates are joined.  A code with n names
+    has n rows in the fact for each request and n dimension rows for each of those, so its
+    requests appear n times under each name.
+    """
+    names = dim_agency(stg).groupBy("agency").agg(F.collect_list(F.struct("agency_name")).alias("names"))
+    places = dim_location(stg).select(*LOCATION_COLS, "city", "latitude", "longitude")
+    view = request_view(stg).join(names, "agency").join(places, LOCATION_COLS)
+    view = view.withColumn("name", F.explode(F.flatten(F.array_repeat("names", F.size("names")))))
+    return view.select(
+        surrogate_key(KEY).alias("service_request_key"),
         KEY,
         "full_date",
         "year",
@@ -218,12 +250,9 @@ def dashboard_view(
         "day_of_week",
         "is_weekend",
         "agency",
-        "agency_name",
-        "complaint_type",
-        "descriptor",
-        "borough",
-        "incident_zip",
-        "incident_address",
+        "name.agency_name",
+        *COMPLAINT_COLS,
+        *LOCATION_COLS,
         "city",
         "latitude",
         "longitude",
@@ -259,7 +288,7 @@ class Star:
         }
 
     def dashboard(self) -> DataFrame:
-        return dashboard_view(self.fact, self.dim_date, self.dim_agency, self.dim_complaint_type, self.dim_location)
+        return dashboard_view(self.staging)
 
 
 def build_star(spark: SparkSession, stg: DataFrame, null_safe: bool = False) -> Star:

@@ -56,7 +56,7 @@ def pages_read(responses: DataFrame) -> DataFrame:
     gap = F.col("full") & ~F.col("next").eqNullSafe(F.col("page_offset") + F.col("page_limit"))
     pages = pages.withColumn("problem", F.coalesce("problem", F.when(gap, F.lit("the page after it is not recorded"))))
     ended = F.max(~F.col("full")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    read = pages.where(~F.coalesce(ended, F.lit(False))).select(
+    read = pages.withColumn("ended", F.coalesce(ended, F.lit(False))).where("NOT ended").select(
         *SLICE, "page_offset", "problem", F.col("page.response_id").alias("response_id"), facts["records"].alias("records")
     ).checkpoint()
     failed = read.where("problem IS NOT NULL").first()
