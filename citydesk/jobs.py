@@ -11,6 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citydesk.plans import addresses as _addresses
 from citydesk.plans import analytics as _analytics
 from citydesk.plans import audit as _audit
 from citydesk.plans import build as _build
@@ -298,6 +299,17 @@ def incident_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return _incident_clusters(_staging(spark, source_dir))
 
 
+def address_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _addresses.address_variants(_staging(spark, source_dir))
+
+
+def period_address_counts(spark: SparkSession, source_dir: str, periods: list[tuple[_dt.date, _dt.date]] | None = None) -> DataFrame:
+    """Store daily summaries in a fresh folder and answer the periods from them."""
+    store = TableStore(spark, scratch_path(spark, "address-summaries"))
+    _addresses.store_daily_addresses(_staging(spark, source_dir), store)
+    return _addresses.period_address_counts(spark, store, periods)
+
+
 def repeat_address_hotspots(spark: SparkSession, source_dir: str, min_requests: int = 20) -> DataFrame:
     return _analytics.repeat_address_hotspots(_staging(spark, source_dir), min_requests)
 
@@ -492,6 +504,10 @@ def stream_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return _raw_state(spark, source_dir, True).status_changes()
 
 
+def stream_overdue_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _raw_state(spark, source_dir, True).overdue_alerts()
+
+
 # -- refresh jobs -------------------------------------------------------------------------
 
 

@@ -9,11 +9,12 @@ an unparsable value in a losing row never matters.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citydesk.functions import lenient_double, lenient_timestamp, strict_double, strict_timestamp
 from citydesk.operators.dedup import latest_per_key
+from citydesk.operators.ordering import with_position
 from citydesk.schema import KEY, LOADED_AT, RAW_TEXT_COLUMNS, STAGING_COLUMNS, TYPED_COLUMNS
 
 #: Tie order among versions loaded at the same instant: every other raw column.
@@ -77,14 +78,11 @@ def ordered_page(staging: DataFrame, page_limit: int = 3000, page_offset: int =
     """One page of staging in ascending creation order (NULL last), then
     ``unique_key``, with its 1-based ``position``.
 
-    Planned as a top-k (``TakeOrderedAndProject``) of ``page_offset + page_limit``
-    rows, so no task sorts more than that; positions are then numbered inside the
-    page, which holds at most ``page_limit`` rows.
+    Rows are sorted across the cluster and numbered where they lie, so no task
+    holds the rows before the page, however far back it is.
     """
-    order = [F.col("created_at").asc_nulls_last(), F.col(KEY).asc()]
-    head = staging.orderBy(*order).limit(page_offset + page_limit)
-    numbered = head.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("position"), *STAGING_COLUMNS)
-    return numbered.where(F.col("position") > page_offset)
+    placed = with_position(staging, "position", F.col("created_at").asc_nulls_last(), F.col(KEY).asc())
+    return placed.where(F.col("position").between(page_offset + 1, page_offset + page_limit)).select("position", *STAGING_COLUMNS)
 
 
 # -- independent SQL (DuckDB), an independent statement of the same rules ------------------

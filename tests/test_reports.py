@@ -3,6 +3,7 @@ approximate reports."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
@@ -84,3 +85,25 @@ def test_approx_top_addresses_bounds(spark, sf_dir):
     for pair, c in counts.items():
         if c > kth + 0.002 * n:
             assert pair in got
+
+
+def test_period_address_counts(spark, sf_dir, tmp_path):
+    stg = jobs.stg_requests(spark, sf_dir).cache()
+    rows = [(r.day, r.incident_address) for r in stg.selectExpr("to_date(created_at) AS day", "incident_address").where("day IS NOT NULL").collect()]
+    asked = [(dt.date(2026, 5, 20), dt.date(2026, 6, 3)), (dt.date(2026, 6, 1), dt.date(2026, 6, 1)), (dt.date(1990, 1, 1), dt.date(1990, 1, 2))]
+    for periods in (None, asked * 2):
+        found = jobs.period_address_counts(spark, sf_dir, periods).collect()
+        assert len({(r.first_day, r.last_day) for r in found}) == len(found)
+        for r in found:
+            within = [a for day, a in rows if r.first_day <= day <= r.last_day]
+            exact = len({a for a in within if a is not None})
+            assert r.requests == len(within) and abs(r.approx_addresses - exact) <= 0.05 * exact
+    assert len(found) == 3
+    months = {day.replace(day=1) for day, _ in rows}
+    assert months <= {r.first_day for r in jobs.period_address_counts(spark, sf_dir).collect()}
+
+
+def test_pages_far_back(spark, sf_dir):
+    whole = [r.unique_key for r in jobs.stg_requests(spark, sf_dir).orderBy(F.col("created_at").asc_nulls_last(), "unique_key").collect()]
+    page = jobs.ordered_page(spark, sf_dir, 100, len(whole) - 50).orderBy("position").collect()
+    assert [r.unique_key for r in page] == whole[-50:] and page[0].position == len(whole) - 49
