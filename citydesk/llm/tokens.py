@@ -18,7 +18,7 @@ _PIECES = re.compile(
     rf" ?[{_LETTERS}]+|'(?:s|t|re|ve|m|ll|d)| ?[0-9]+| ?[^\s{_LETTERS}0-9]+|\s+(?!\S)|\s+"
 ).findall
 _PLAIN = bytes([*range(9, 14), *range(32, 127), *range(0xC0, 0xD7), *range(0xD8, 0xF7), *range(0xF8, 0x100)])
-_OTHER_SPACE = re.compile(r"[\t\v\f\r]| [ \n]|\n ").search
+_OTHER_SPACE = ("  ", " \n", "\n ", "\t", "\v", "\f", "\r")
 
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:
@@ -70,11 +70,23 @@ class TextEncoder:
         self._specials = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         letters, tokenize = byte_letters(), self._tokenizer.model.tokenize
 
+        def of_letters(shown: str) -> bytes:
+            return array("I", [t.id for t in tokenize(shown)]).tobytes()
+
         def of_piece(piece: str) -> bytes:
-            return array("I", [t.id for t in tokenize("".join(map(letters.__getitem__, piece.encode())))]).tobytes()
+            return of_letters("".join(map(letters.__getitem__, piece.encode())))
+
+        def of_word(word: str) -> bytes:
+            """The ids of a word after a space.  Plain letters are one piece and stand for their own bytes."""
+            if word.isascii():
+                if word.isalpha():
+                    return of_letters(letters[32] + word)
+                if word[-1:] in (".", ",") and word[:-1].isalpha():
+                    return of_letters(letters[32] + word[:-1]) + self._pieces(word[-1])
+            return self._joined(" " + word)
 
         self._pieces = Remembered(of_piece, limit).__getitem__
-        self._words = Remembered(lambda word: self._joined(" " + word), limit).__getitem__
+        self._words = Remembered(of_word, limit).__getitem__
 
     def _joined(self, text: str) -> bytes:
         return b"".join(map(self._pieces, _PIECES(text)))
@@ -89,7 +101,7 @@ class TextEncoder:
             plain = False
         if not plain or any(s in text for s in self._specials):
             return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        if _OTHER_SPACE(text):  # white space that runs on across a space
+        if any(s in text for s in _OTHER_SPACE):  # white space that runs on across a space
             return self._joined(text)
         first, *words = text.split(" ")
         return self._joined(first) + b"".join(map(self._words, words))
