@@ -26,6 +26,9 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 #: Tokens with a digit or an at sign, and those that follow them directly.
 TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?:[ ][^\s0-9@]*+[0-9@]\S*+)*+"
 
+#: Patterns that are sent to every task, at most.
+SENT = 1 << 20
+
 KINDS = ("email", "ip", "card", "phone")
 FOUND = "id"
 
@@ -149,6 +152,8 @@ def _pattern_uses(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """How often each wanted pattern stands in column ``t``."""
     places = lambda words: F.slice(F.sequence(F.lit(0), F.size(words)), F.lit(2), F.size(words))
     every = _once(_words(F.col("t")), lambda w: F.flatten(F.transform(places(w), lambda at: _patterns(w, at))))
+    # hashes of 8 bytes: small enough to send to every task up to here, else Spark deals both sides out
+    wanted = F.broadcast(wanted) if wanted.count() <= SENT else wanted
     return texts.select(F.explode(every).alias("pattern")).join(wanted, "pattern", "left_semi").groupBy("pattern").agg(F.count("*").alias("uses"))
 
 
