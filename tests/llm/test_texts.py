@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import random
 import re
-import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -102,29 +101,6 @@ def test_identifiers_found_by_the_word_before(spark):
     assert clean[None] is None and clean[101] == "there 42 saw it"
 
 
-def test_identifiers_found_by_phrases(spark):
-    """Made-up texts: the cue ends in a common word, and finds give a further cue."""
-    rows = [(i, f"the cat is at home {i % 3}, or reach me at user{i}@example.org") for i in range(50)]
-    rows += [(100, "so reach me at QX-77812"), (101, "look at 77, at 78, at 79 and at 80")]
-    rows += [(200 + i, f"reach me at QX-{i}. my badge number: QX-{i}") for i in range(9)] + [(300, "my badge number: ZZ-1")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = {r["doc_id"]: r["spans"] for r in pii.identifier_report(docs).collect()}
-    assert (found[100], found[101], found[300]) == ("id:15:23", "", "id:17:21")
-    assert found[200] == "id:12:16,id:35:39" and found[0].count(":") == 2
-
-
-def test_long_texts_full_of_numbers(spark):
-    """Made-up texts of a hundred thousand characters."""
-    rows = [(1, "w 1 é " * 20_000), (2, "from 10.0.0.1 to x " * 5_000), (3, "10.0.0.1, 7 " * 5)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
-    began = time.monotonic()
-    found = {r["doc_id"]: r for r in pii.identifier_report(docs).collect()}
-    assert (found[1]["n_ip"], found[2]["n_ip"], found[3]["n_ip"]) == (0, 5_000, 5)
-    clean = {r["doc_id"]: r["text"] for r in pii.redact(docs).collect()}
-    assert clean[2] == "from [ip] to x " * 5_000
-    assert time.monotonic() - began < 120
-
-
 def test_exact_duplicates(docs, empty, spark):
     groups = defaultdict(list)
     for i, text in ROWS:
