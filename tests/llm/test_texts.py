@@ -158,6 +158,24 @@ def test_licenses(docs, empty):
     assert license_scan.scan_licenses(empty).count() == 0
 
 
+def test_license_passages(spark):
+    """Passages within made-up text, whole or with a word changed, and texts that only name a licence."""
+    other = " ".join(f"word{i}" for i in range(40))
+    rows, want = [], {}
+    for i, (label, _, passage) in enumerate(license_scan.PASSAGES):
+        named = {own for phrase, own in license_scan.PHRASES.items() if phrase in " ".join(license_scan.words_of(passage))}
+        rows.append((i, f"{other}\n# {passage}\n{other}"))
+        want[i] = ",".join(sorted({label} | named))
+    edited = license_scan.PASSAGES[0][2].replace("publish,", "publish, print,") + other + license_scan.PASSAGES[4][2]
+    rows += [(100, edited), (101, "We do not use the Mozilla Public License"), (102, "See the MIT License"), (103, None)]
+    rows += [(104, "source software license public permission copyright notice conditions following " * 3000)]
+    want |= {100: "mit,zlib", 101: "", 102: "mit", 103: "", 104: ""}
+    found = by_id(license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)))
+    assert {i: r["labels"] for i, r in found.items()} == want
+    assert all(found[i]["score"] > 0.9 for i in range(len(license_scan.PASSAGES)))
+    assert 0.5 < found[100]["score"] < 1 and (found[101]["score"], found[102]["score"]) == (0, 0.5)
+
+
 def kept_lines(rows) -> dict:
     key = lambda line: line.strip(" \t\n\v\f\r").translate(LOWER)
     holders = defaultdict(set)
