@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from citydesk.llm.text import free_name
 from citydesk.session import work_root
 
 SPACE = " \t\n\v\f\r"
@@ -175,13 +176,15 @@ def dropped_lines(references: DataFrame, min_docs: int = 3, shard_keys: int = 20
 def drop_lines(docs: DataFrame, dropped: DataFrame, digests: bool = False) -> DataFrame:
     """``docs`` without the lines in ``dropped``; other lines stay, joined by a line feed.
 
-    Returns doc_id, n_lines (before dropping), n_dropped, and the columns of ``docs`` with the
-    text that is left; with ``digests``, kept_sha256 instead of those columns.
+    Returns the columns of ``docs`` with the text that is left, n_lines (before dropping) and
+    n_dropped; a column of ``docs`` that has one of these names stays in place of the count.
+    With ``digests``, returns doc_id, both counts and kept_sha256 only.
     """
     lists = dropped.groupBy("doc_id").agg(F.collect_list(F.struct("key", "check")).alias("__dropped"))
     joined = docs.join(lists, "doc_id", "left").select(*docs.columns, "__dropped")
 
     names = docs.columns
+    counts = [c for c in ("n_lines", "n_dropped") if free_name(docs, c) == c]
 
     def shorten(text: str | None, keys: list | None) -> tuple[int, int, str | None]:
         lines = (text or "").split("\n")
@@ -202,13 +205,13 @@ def drop_lines(docs: DataFrame, dropped: DataFrame, digests: bool = False) -> Da
             if digests:
                 columns = {"doc_id": batch.column("doc_id"), **new, "kept_sha256": pa.array(made[2], pa.string())}
             else:
-                columns = {c: batch.column(c) for c in names} | {"text": pa.array(made[2], pa.string())} | new
+                columns = {c: batch.column(c) for c in names} | {"text": pa.array(made[2], pa.string())} | {c: new[c] for c in counts}
             yield pa.RecordBatch.from_pydict(columns)
 
     if digests:
         joined = joined.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "__dropped")
         return joined.mapInArrow(rewrite, "doc_id long, n_lines long, n_dropped long, kept_sha256 string")
-    return joined.mapInArrow(rewrite, StructType([*docs.schema, StructField("n_lines", LongType()), StructField("n_dropped", LongType())]))
+    return joined.mapInArrow(rewrite, StructType([*docs.schema, *(StructField(c, LongType()) for c in counts)]))
 
 
 def dedup_lines(docs: DataFrame, digests: bool = False) -> DataFrame:

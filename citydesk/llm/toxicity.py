@@ -35,8 +35,8 @@ _PREFIXES = (4, 5, 6)
 _PIECE = re.compile(rf"(?:[^\W\d_]|[{_SIGN}._\-])+")
 #: Holds a letter, and a sign, a letter written twice, something between letters, or many letters.
 _DISGUISED = re.compile(rf"(?=.*?[^\W\d_])(?:.*?(?:[{_SIGN}]|([^\W\d_])\1|[^\W\d_][._\-]+[^\W\d_])|.{{20}})")
-#: Four or more letters or signs set apart; each may be repeated.
-_SPACED = re.compile(rf"[\W_](?:([^\W\d_]|[{_SIGN}])\1*[\s._\-*]+){{3,}}([^\W\d_]|[{_SIGN}])\2*(?![^\W_])")
+#: Two or more letters or signs set apart; each may be repeated.
+_SPACED = re.compile(rf"[\W_](?:([^\W\d_]|[{_SIGN}])\1*+[\s._\-*]++)+([^\W\d_]|[{_SIGN}])\2*(?![^\W_])")
 #: Letters without an alphabet, which no sign stands for, count as one in the character model.
 _IDEOGRAPH = re.compile("[㐀-鿿가-힣豈-﫿\U00020000-\U0003ffff]")
 
@@ -295,11 +295,14 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = 20_000, marked: int =
     return Model(known_weights, best_cut([(r["found"], r["toxic"]) for r in found]), letters)
 
 
-def score_documents(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with ``toxicity``, from 0 to 1; every row gets one, also for a null text."""
+def score_documents(docs: DataFrame, model: Model, name: str = "toxicity") -> DataFrame:
+    """``docs`` with a score from 0 to 1, for a null text too, in a new column of the given name.
+
+    ``docs`` may not have a column of that name; ``free_name`` finds one that it has not.
+    """
     spread = docs.sparkSession.sparkContext.broadcast((model.weights, model.cut, model.counts))
 
-    names = [*docs.columns, "toxicity"]
+    names = [*docs.columns, name]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Model(*spread.value)
@@ -307,4 +310,4 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
             scores = pa.array([own.score(text.as_py()) for text in batch.column("text")], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], names)
 
-    return docs.mapInArrow(score, StructType([*docs.schema, StructField("toxicity", DoubleType())]))
+    return docs.mapInArrow(score, StructType([*docs.schema, StructField(name, DoubleType())]))

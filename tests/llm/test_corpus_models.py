@@ -101,6 +101,15 @@ def test_words_in_spaced_letters(labelled, spark):
         assert model.score(text) < 0.5, text
 
 
+def test_short_words_in_spaced_letters():
+    """A made-up model that knows one insult of three letters and one of two."""
+    model = toxicity.Model({"oaf.": 5.0, "xu.": 5.0}, 1.0, toxicity.trigrams({"oaf": 9, "xu": 9, "you": 50, "are": 50, "an": 40}))
+    for text in ("oaf", "an o a f", "an O-A-F!", "o 4 f", "x u"):
+        assert model.score(text) > 0.5, text
+    for text in ("o a", "a f", "u s a", "*" * 5_000 + "ab", "o " * 5_000 + "ab"):
+        assert model.score(text) < 0.5, text[:20]
+
+
 def test_pipeline(labelled, spark, tmp_path):
     docs, labels = labelled
     line = "the same line stands in many documents"
@@ -108,7 +117,9 @@ def test_pipeline(labelled, spark, tmp_path):
     words = " ".join(f"word{i}" for i in range(200))
     more += [(6000, words, "en"), (6001, words + " end", "en"), (6002, "write to a.b@example.org now", None), (None, None, None), (6003, "", "en")]
     table = docs.selectExpr("doc_id", "text", "'en' AS lang").union(spark.createDataFrame(more, "doc_id long, text string, lang string"))
-    table.withColumn("n_chars", table["doc_id"]).write.parquet(f"{tmp_path}/documents.parquet")
+    # columns that are named like what the stages compute
+    table = table.withColumn("n_chars", table["doc_id"]).selectExpr("*", "'a' AS toxicity", "'b' AS n_lines", "'c' AS N_Dropped")
+    table.write.parquet(f"{tmp_path}/documents.parquet")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     current = spark.read.parquet(f"{tmp_path}/documents.parquet")
     texts = {}
@@ -118,6 +129,8 @@ def test_pipeline(labelled, spark, tmp_path):
         if name != "packing":
             assert current.columns == before.columns
             texts[name] = {r["doc_id"]: r["text"] for r in current.collect()}
+    own = spark.read.parquet(f"{tmp_path}/personal_data").select("toxicity", "n_lines", "N_Dropped").distinct().collect()
+    assert [tuple(r) for r in own if r[0]] == [("a", "b", "c")]
     toxic = {r["doc_id"] for r in labels.where("toxic = 1").collect()}
     assert not toxic & set(texts["toxicity"]) and len(texts["toxicity"]) == 1200 + 9
     assert sum(line in (t or "") for t in texts["line_dedup"].values()) == 1
