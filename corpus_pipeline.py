@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from citydesk.llm import line_dedup, minhash, packing, pii, toxicity
 from citydesk.llm.queries import read
+from citydesk.llm.text import free_name
 from citydesk.llm.tokens import tokenizer_text
 from citydesk.session import scratch_path
 
@@ -23,7 +24,8 @@ def _measured(docs: DataFrame, columns: list[str]) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Removes documents that are likelier toxic than not, by a model learned from ``labels``."""
     model = toxicity.learn(docs, read(spark, source_dir, "labels"))
-    return toxicity.score_documents(docs, model).where("toxicity < 0.5").select(*docs.columns)
+    score = free_name(docs, "toxicity")
+    return toxicity.score_documents(docs, model, score).where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
