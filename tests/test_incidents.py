@@ -62,3 +62,9 @@ def test_every_located_request_is_in_an_incident(spark, small_dir):
     found = jobs.incident_clusters(spark, small_dir).collect()
     located = jobs.stg_requests(spark, small_dir).where("complaint_type IS NOT NULL AND created_at IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL")
     assert sorted(r["unique_key"] for r in found) == sorted(r["unique_key"] for r in located.collect())
+
+
+def test_no_table_of_incidents_is_broadcast(spark):
+    rows = [(str(i), "a", dt.datetime(2026, 6, 1, i), 38.0, 1.0) for i in range(20)]
+    plan = incident_clusters(spark.createDataFrame(rows, COLUMNS))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
