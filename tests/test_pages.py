@@ -5,13 +5,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import weakref
 
 import duckdb
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from citydesk import jobs
 from citydesk.schema import API_PAGES_SCHEMA
+from citydesk.session import configure
 from citydesk.sources import api_pages as api
+from citydesk.sources import page_body
 from citydesk.sources.page_body import page_records
 from tests import pages_brute_force as ref
 from tests.compare import rows_of, spark_rows
@@ -143,3 +148,26 @@ def test_values_keep_their_text(body, latitude):
 def test_bodies_that_are_no_array_of_objects(body):
     # made-up bodies
     assert page_records(body) is None
+
+
+def test_python_gets_few_long_bodies_at_once(spark):
+    configure(spark)
+    together = F.arrow_udf(lambda bodies: pa.array([len(bodies)] * len(bodies), pa.int64()), "long")
+    bodies = spark.range(40, numPartitions=1).select(F.repeat(F.lit("[]  "), 250_000).alias("body"), "id")
+    assert bodies.select(together(F.concat("body", F.col("id").cast("string"))).alias("n")).agg(F.max("n")).first()[0] <= 10
+
+
+def test_objects_of_few_bodies_exist_at_once():
+    read, alive = page_body._each, []
+
+    class Counted(dict):
+        def __init__(self):
+            super().__init__(records=1, keyed=True)
+            alive.append(len(living))
+            living.add(self)
+
+        __hash__ = object.__hash__
+
+    living = weakref.WeakSet()
+    assert len(read(pa.array(["x"] * 100), lambda body: Counted(), page_body._ARROW_FACTS)) == 100
+    assert max(alive) <= 2 * page_body.AT_ONCE
