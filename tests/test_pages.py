@@ -171,3 +171,14 @@ def test_objects_of_few_bodies_exist_at_once():
     living = weakref.WeakSet()
     assert len(read(pa.array(["x"] * 100), lambda body: Counted(), page_body._ARROW_FACTS)) == 100
     assert max(alive) <= 2 * page_body.AT_ONCE
+
+
+def test_python_gets_few_bodies_at_once(spark):
+    configure(spark)
+
+    @F.arrow_udf("long")
+    def batch_bytes(bodies: pa.Array) -> pa.Array:
+        return pa.array([bodies.nbytes] * len(bodies), pa.int64())
+
+    bodies = spark.range(40, numPartitions=1).select(F.repeat(F.lit("x"), 200_000).alias("body"))
+    assert bodies.select(batch_bytes("body").alias("n")).agg(F.max("n")).first()[0] < 2_000_000
