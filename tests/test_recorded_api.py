@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from citydesk import jobs
-from citydesk.operators.compare import bag_difference
+from citydesk.operators.compare import bag_difference, row_digest
 from citydesk.operators.guards import EmptyBatch
 from citydesk.plans import ingest
 from citydesk.plans.reconcile import api_reconciliation
@@ -137,6 +137,13 @@ def test_bags(spark):
     assert tuple(bag_difference(before.limit(0), after.limit(0)).first()) == (0, 0, 0, 0)
 
 
+def test_digests_tell_rows_apart(spark):
+    rows = [("a", "bc", 0.0), ("ab", "c", 0.0), ("-", None, 0.0), (None, "-", 0.0), ("", None, 0.0), (None, "", 0.0), (None, None, None)]
+    df = spark.createDataFrame([*rows, ("a", "bc", -0.0)], "x string, y string, z double")
+    digests = [r[0] for r in df.select(row_digest(df)).collect()]
+    assert len(set(digests)) == len(rows) and digests[0] == digests[-1]
+
+
 def test_build_diff(spark, small_dir):
     rows = {r["model"]: r for r in jobs.star_build_diff(spark, small_dir).collect()}
     assert len(rows) == 6 and all(r["rows_before"] + r["rows_added"] - r["rows_removed"] == r["rows_after"] for r in rows.values())
